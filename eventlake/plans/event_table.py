@@ -75,3 +75,18 @@ def merged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = lake_validated(features_from_lines(lines, "line", keep=["run_date"]))
     merge_events(spark, table, validated)
     return read_event_table(spark, table)
+
+
+# Reference SQL (DuckDB dialect): the table after merging every run of the bronze lines.
+def _merged_sql() -> str:
+    from eventlake.plans.lake import _SILVER_COLUMNS, lake_valid_lines_sql
+
+    return f"""
+SELECT {_SILVER_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated_ms DESC NULLS LAST, run_date DESC) AS rn
+  FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})
+) WHERE rn = 1
+"""
+
+
+MERGED_EVENTS_SQL = _merged_sql()

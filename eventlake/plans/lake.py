@@ -269,3 +269,79 @@ def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = lake_silver_from_lines(entries, line_col="feature")
     report = replace_runs(silver, f"{root}/silver", cluster_by=["event_date"])
     return read_layer(spark, root, "silver", report.runs)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, input tables registered as views under their names): lake silver
+# stated over the JSON text of the bronze lines.
+
+_NUMBER = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+
+def _num(raw: str) -> str:
+    return (f"(CASE WHEN regexp_matches({raw}, {_NUMBER}) AND NOT isinf(TRY_CAST(trim({raw}) AS DOUBLE))"
+            f" THEN TRY_CAST(trim({raw}) AS DOUBLE) END)")
+
+
+def _long(raw: str) -> str:
+    return (f"(CASE WHEN regexp_matches({raw}, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim({raw}) AS BIGINT)"
+            f" ELSE CAST(trunc({_num(raw)}) AS BIGINT) END)")
+
+
+def _int(raw: str) -> str:
+    v = _num(raw)
+    return f"(CASE WHEN {v} > -2147483649 AND {v} < 2147483648 THEN CAST(trunc({v}) AS INTEGER) END)"
+
+
+def _js(path: str) -> str:
+    return f"json_extract_string(line, '{path}')"
+
+
+def lake_flat_lines_sql(lines: str) -> str:
+    """Flattened lake rows (plus ``updated_ms``) of the JSON-object lines of ``lines``
+    (columns ``run_date``, ``line``)."""
+    return f"""
+SELECT event_id, longitude, latitude, elevation_km, title, place_description, sig, mag, mag_type,
+       make_timestamp((t - t % 1000) * 1000) AS event_ts,
+       make_timestamp((u - u % 1000) * 1000) AS updated_ts,
+       CAST(make_timestamp((t - t % 1000) * 1000) AS DATE) AS event_date,
+       CAST(run_date AS VARCHAR) AS run_date, u AS updated_ms
+FROM (
+  SELECT run_date, {_js('$.id')} AS event_id,
+         {_num(_js('$.geometry.coordinates[0]'))} AS longitude,
+         {_num(_js('$.geometry.coordinates[1]'))} AS latitude,
+         {_num(_js('$.geometry.coordinates[2]'))} AS elevation_km,
+         {_js('$.properties.title')} AS title, {_js('$.properties.place')} AS place_description,
+         {_int(_js('$.properties.sig'))} AS sig, {_num(_js('$.properties.mag'))} AS mag,
+         {_js('$.properties.magType')} AS mag_type,
+         {_long(_js('$.properties.time'))} AS t, {_long(_js('$.properties.updated'))} AS u
+  FROM ({lines}) WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+)
+"""
+
+
+def lake_valid_lines_sql(lines: str) -> str:
+    return f"""
+SELECT * FROM ({lake_flat_lines_sql(lines)})
+WHERE event_id IS NOT NULL AND event_ts IS NOT NULL
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
+
+
+_SILVER_COLUMNS = ("event_id, longitude, latitude, elevation_km, title, place_description, sig, mag, mag_type, "
+                   "event_ts, updated_ts, event_date, run_date")
+
+LAKE_SILVER_RUNS_SQL = f"""
+SELECT {_SILVER_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST) AS rn
+  FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})
+) WHERE rn = 1
+"""
+
+LAKE_LAYER_COUNTS_SQL = f"""
+WITH silver AS ({LAKE_SILVER_RUNS_SQL}),
+s AS (SELECT CAST(run_date AS DATE) AS run_date, count(*) AS n FROM silver GROUP BY 1),
+b AS (SELECT run_date, count(*) AS n FROM feature_lines GROUP BY 1)
+SELECT b.run_date, b.n AS bronze_count, coalesce(s.n, 0) AS silver_count, coalesce(s.n, 0) AS gold_count
+FROM b LEFT JOIN s ON b.run_date = s.run_date
+"""

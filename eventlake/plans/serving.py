@@ -14,7 +14,7 @@ from eventlake.tables import read_table
 GOLD_VIEW = "gold_events"
 
 # The serving query: per country, events per class, ignoring case; medium and moderate together.
-CLASS_COUNTS_SQL = f"""
+CLASS_COUNTS_QUERY = f"""
 SELECT country_code,
        COUNT_IF(LOWER(sig_class) = 'low') AS low_count,
        COUNT_IF(LOWER(sig_class) IN ('medium', 'moderate')) AS medium_count,
@@ -39,9 +39,17 @@ def served_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "serving")
     replace_runs(read_table(spark, tables_dir, "served_events"), root)
     serve_gold(spark, root)
-    return spark.sql(CLASS_COUNTS_SQL)
+    return spark.sql(CLASS_COUNTS_QUERY)
 
 
 def served_class_counts_api(gold: DataFrame) -> DataFrame:
     """The same counts through the DataFrame API."""
     return class_counts(gold)
+
+# Reference SQL (DuckDB dialect) over the stored gold events table.
+SERVED_CLASS_COUNTS_SQL = """
+SELECT country_code, count_if(lower(sig_class) = 'low') AS low_count,
+       count_if(lower(sig_class) IN ('medium', 'moderate')) AS medium_count,
+       count_if(lower(sig_class) = 'high') AS high_count
+FROM served_events GROUP BY country_code
+"""

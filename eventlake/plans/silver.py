@@ -109,3 +109,128 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PREVIEW_
     """Any ``n`` feature rows, for inspection."""
     qf = _features(spark, tables_dir)
     return qf.select("id", "run_date", F.col("properties").getField("time").alias("time")).limit(n)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the input tables registered as views under their names).
+# Each states independently what the view of the same subject returns; tests compare the two.
+
+_LAKE_FLAT_SELECT = """
+SELECT id AS event_id,
+       geometry.coordinates[1] AS longitude,
+       geometry.coordinates[2] AS latitude,
+       geometry.coordinates[3] AS elevation_km,
+       properties.title AS title,
+       properties.place AS place_description,
+       properties.sig AS sig,
+       CASE WHEN isnan(properties.mag) THEN NULL ELSE properties.mag END AS mag,
+       properties.magType AS mag_type,
+       make_timestamp((properties.time - properties.time % 1000) * 1000) AS event_ts,
+       make_timestamp((properties.updated - properties.updated % 1000) * 1000) AS updated_ts,
+       CAST(make_timestamp((properties.time - properties.time % 1000) * 1000) AS DATE) AS event_date,
+       CAST(run_date AS VARCHAR) AS run_date,
+       properties.updated AS updated_ms
+FROM quake_features
+"""
+
+LAKE_FLAT_SQL = f"""
+SELECT * EXCLUDE (updated_ms) FROM ({_LAKE_FLAT_SELECT})
+"""
+
+_LAKE_VALID = f"""
+SELECT * FROM ({_LAKE_FLAT_SELECT})
+WHERE event_id IS NOT NULL AND event_ts IS NOT NULL
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
+
+PACKAGE_FLAT_SQL = """
+WITH f AS (
+  SELECT *, properties.time AS t FROM quake_features
+), iso AS (
+  SELECT *,
+         CASE WHEN t IS NULL OR t < -62135596800000 OR t >= 253402300800000 THEN NULL
+              ELSE strftime(make_timestamp(t * 1000), '%Y-%m-%dT%H:%M:%S')
+                   || CASE WHEN (t % 1000 + 1000) % 1000 = 0 THEN ''
+                           ELSE '.' || lpad(CAST((t % 1000 + 1000) % 1000 AS VARCHAR), 3, '0') || '000' END
+                   || '+00:00' END AS event_time_utc
+  FROM f
+)
+SELECT id AS event_id, event_time_utc,
+       CASE WHEN event_time_utc IS NULL OR event_time_utc = '' THEN NULL
+            ELSE split_part(event_time_utc, 'T', 1) END AS event_date,
+       CASE WHEN isnan(properties.mag) THEN NULL ELSE properties.mag END AS magnitude,
+       properties.place AS place, properties.title AS title, properties.url AS url,
+       geometry.coordinates[1] AS longitude, geometry.coordinates[2] AS latitude,
+       CASE WHEN isnan(geometry.coordinates[3]) THEN NULL ELSE geometry.coordinates[3] END AS depth_km,
+       CAST(run_date AS VARCHAR) AS run_date
+FROM iso
+"""
+
+APPEND_FLAT_SQL = """
+SELECT id, geometry.coordinates[1] AS longitude, geometry.coordinates[2] AS latitude,
+       geometry.coordinates[3] AS elevation, properties.title AS title,
+       properties.place AS place_description, CAST(properties.sig AS BIGINT) AS sig,
+       properties.mag AS mag, properties.magType AS magType,
+       properties.time AS time, properties.updated AS updated
+FROM quake_features
+"""
+
+IDENTIFIED_ROWS_SQL = f"""
+SELECT run_date, event_id, event_ts, updated_ts, mag FROM ({LAKE_FLAT_SQL})
+WHERE event_id IS NOT NULL AND event_ts IS NOT NULL
+"""
+
+LOCATED_ROWS_SQL = f"""
+SELECT run_date, event_id, longitude, latitude, elevation_km FROM ({LAKE_FLAT_SQL})
+WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
+
+ZERO_FILLED_ROWS_SQL = f"""
+SELECT id, coalesce(longitude, 0.0) AS longitude, coalesce(latitude, 0.0) AS latitude, elevation,
+       coalesce(time, 0) AS time, updated
+FROM ({APPEND_FLAT_SQL})
+"""
+
+WINDOW_ROWS_SQL = f"""
+SELECT id, properties.time AS time, run_date FROM quake_features
+WHERE properties.time >= epoch_ms(TIMESTAMP '{DEFAULT_WINDOW[0]}')
+  AND properties.time < epoch_ms(TIMESTAMP '{DEFAULT_WINDOW[1]}')
+"""
+
+MAGNITUDE_FLOOR_ROWS_SQL = f"""
+SELECT id, properties.mag AS mag, run_date FROM quake_features
+WHERE NOT isnan(properties.mag) AND properties.mag >= {DEFAULT_MIN_MAGNITUDE}
+"""
+
+SERVED_SINCE_SQL = f"""
+SELECT event_id, timezone('UTC', event_ts) AS event_ts, event_date, longitude, latitude, mag,
+       country_code, sig_class, loader, run_date
+FROM served_events
+WHERE timezone('UTC', event_ts) > TIMESTAMP '{DEFAULT_SINCE}'
+"""
+
+LATEST_PER_RUN_SQL = f"""
+SELECT run_date, event_id, updated_ts, event_ts, mag, sig, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST) AS rn
+  FROM ({_LAKE_VALID})
+) WHERE rn = 1
+"""
+
+LATEST_OVERALL_SQL = f"""
+SELECT event_id, run_date, updated_ts, event_ts, mag, sig, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id
+                               ORDER BY updated_ms DESC NULLS LAST, run_date DESC) AS rn
+  FROM ({_LAKE_VALID})
+) WHERE rn = 1
+"""
+
+REJECTED_FEATURES_SQL = f"""
+SELECT CAST(run_date AS DATE) AS run_date, event_id, latitude, longitude, event_ts,
+       CASE WHEN event_id IS NULL THEN 'null_id'
+            WHEN NOT coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, FALSE)
+              THEN 'bad_position'
+            WHEN event_ts IS NULL THEN 'null_time' END AS reason
+FROM ({LAKE_FLAT_SQL})
+WHERE event_id IS NULL OR event_ts IS NULL
+   OR NOT coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, FALSE)
+"""

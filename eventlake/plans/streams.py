@@ -58,3 +58,13 @@ def streamed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = read_table(spark, tables_dir, "feed_payloads").schema
     archive_latest_payloads(spark, paths, schema)
     return read_archive_sink(spark, paths.sink).withColumn("run_date", F.col("run_date").cast("date"))
+
+
+# Reference SQL (DuckDB dialect) of the streams' final results.
+def _streamed_silver_sql() -> str:
+    from eventlake.plans.lake import _SILVER_COLUMNS, lake_valid_lines_sql
+
+    return f"SELECT {_SILVER_COLUMNS} FROM ({lake_valid_lines_sql('SELECT run_date, line FROM feature_lines')})"
+
+
+STREAMED_SILVER_SQL = _streamed_silver_sql()

@@ -77,6 +77,9 @@ def read_parquet_recursive(spark: SparkSession, root: str, schema: T.StructType
     return reader.parquet(root)
 
 
+CSV_NULL_SENTINEL = "\u0000<null>\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV written by ``sinks.write_csv``: header row, quotes escaped by doubling, empty strings
     quoted so they stay distinct from nulls."""
@@ -85,8 +88,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
+        # The CSV parser hands an unquoted empty field over as ``nullValue`` and a quoted empty one
+        # as the empty string; a sentinel that no text equals keeps the two apart (null vs "").
+        .option("nullValue", CSV_NULL_SENTINEL)
         .csv(path)
     )
 
