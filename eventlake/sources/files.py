@@ -99,12 +99,13 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
                    fmt: str = "parquet") -> DataFrame:
     """Expose stored files as a named SQL table with a declared schema.
 
-    A temporary view over a file scan: re-registering replaces the definition, and files added under
-    the location are listed again by the next query that reads the name.
+    The view is defined by SQL text over the location (``parquet.`path```), which Spark resolves
+    again for every query that reads the name: files added under the location are seen by the next
+    query, and re-registering the name replaces the definition.
     """
-    reader = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
-    df = reader.load(path)
-    df.createOrReplaceTempView(name)
+    if not name.replace("_", "").isalnum():
+        raise ValueError(f"table name must be alphanumeric: {name!r}")
+    location = path.replace("`", "``")
+    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {cols} FROM {fmt}.`{location}`")
     return spark.table(name)
