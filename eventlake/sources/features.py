@@ -56,10 +56,7 @@ def parse_feature_text(text: Column | str) -> Column:
     return F.when(is_json_object(text), _typed_struct(raw))
 
 
-def parse_feature_text_strict(text: Column | str) -> Column:
-    """Strict parse: numeric leaves keep only true JSON numbers (numeric text gives null)."""
-    text = F.col(text) if isinstance(text, str) else text
-    raw = F.from_json(text, schemas.STRICT_FEATURE)
+def _strict_struct(raw: Column) -> Column:
     p = raw.getField("properties")
     g = raw.getField("geometry")
     props = F.struct(
@@ -80,26 +77,36 @@ def parse_feature_text_strict(text: Column | str) -> Column:
     )
     geometry = F.when(g.isNotNull(), F.struct(F.lit(None).cast("string").alias("type"),
                                              g.getField("coordinates").alias("coordinates")))
-    return F.when(
-        is_json_object(text),
-        F.struct(raw.getField("id").alias("id"), F.lit("Feature").alias("type"),
-                 geometry.alias("geometry"), props.alias("properties")),
-    )
+    return F.struct(raw.getField("id").alias("id"), F.lit("Feature").alias("type"),
+                    geometry.alias("geometry"), props.alias("properties"))
+
+
+def parse_feature_text_strict(text: Column | str) -> Column:
+    """Strict parse: numeric leaves keep only true JSON numbers (numeric text gives null)."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(is_json_object(text), _strict_struct(F.from_json(text, schemas.STRICT_FEATURE)))
 
 
 def features_from_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
                         strict: bool = False) -> DataFrame:
     """Parse a column of feature JSON texts into nested records with the typed feature table's shape
     (``id, type, geometry, properties``) plus the ``keep`` columns. Lines that are not JSON objects
-    give no row."""
+    give no row.
+
+    Each line is parsed once. The raw record comes out of a generator (a one-element array,
+    exploded): Catalyst neither pushes later filters below it nor splits it into one pruned parse
+    per accessed field, either of which would parse every line many times over.
+    """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    parse = parse_feature_text_strict if strict else parse_feature_text
-    rec = parse(F.col(line_col)).alias("_rec")
-    return (
-        lines.select(*keep, rec)
-        .where(F.col("_rec").isNotNull())
-        .select("_rec.*", *keep)
+    text = F.col(line_col)
+    schema = schemas.STRICT_FEATURE if strict else schemas.RAW_FEATURE
+    staged = lines.select(
+        *keep,
+        F.explode(F.array(F.struct(is_json_object(text).alias("ok"), F.from_json(text, schema).alias("raw"))))
+        .alias("_p"),
     )
+    typed = (_strict_struct if strict else _typed_struct)(F.col("_p.raw"))
+    return staged.where(F.col("_p.ok")).select(typed.alias("_rec"), *keep).select("_rec.*", *keep)
 
 
 def parsed_feature_columns(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
