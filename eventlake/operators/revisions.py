@@ -15,6 +15,8 @@ from eventlake.operators.flatten import UPDATED_MS
 
 _TIE_BREAK = ["event_ts", "mag", "sig", "latitude", "longitude", "elevation_km", "title",
               "place_description", "mag_type"]
+# The same repeatable tie-break as an SQL ORDER BY fragment, for reference SQL.
+TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_BREAK)
 
 
 def _order(df: DataFrame, include_run: bool):

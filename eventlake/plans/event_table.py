@@ -79,11 +79,13 @@ def merged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): the table after merging every run of the bronze lines.
 def _merged_sql() -> str:
+    from eventlake.operators.revisions import TIE_BREAK_SQL
     from eventlake.plans.lake import _SILVER_COLUMNS, lake_valid_lines_sql
 
     return f"""
 SELECT {_SILVER_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated_ms DESC NULLS LAST, run_date DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated_ms DESC NULLS LAST, run_date DESC,
+                               {TIE_BREAK_SQL}) AS rn
   FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})
 ) WHERE rn = 1
 """

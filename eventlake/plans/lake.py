@@ -27,7 +27,7 @@ from eventlake.functions.jsontext import single_line
 from eventlake.operators.flatten import flatten_lake
 from eventlake.operators.geocode import PlaceIndex
 from eventlake.operators.payloads import latest_success
-from eventlake.operators.revisions import latest_revision_per_run
+from eventlake.operators.revisions import TIE_BREAK_SQL, latest_revision_per_run
 from eventlake.operators.rollups import kpi_rollup, top_kpis
 from eventlake.operators.validate import rejection_reason
 from eventlake.operators.windows import fetch_slices
@@ -271,6 +271,7 @@ def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, root, "silver", report.runs)
 
 
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, input tables registered as views under their names): lake silver
 # stated over the JSON text of the bronze lines.
@@ -333,7 +334,8 @@ _SILVER_COLUMNS = ("event_id, longitude, latitude, elevation_km, title, place_de
 
 LAKE_SILVER_RUNS_SQL = f"""
 SELECT {_SILVER_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST,
+                               {TIE_BREAK_SQL}) AS rn
   FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})
 ) WHERE rn = 1
 """

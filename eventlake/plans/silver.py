@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.flatten import fill_missing, flatten_append, flatten_lake, flatten_package
-from eventlake.operators.revisions import latest_revision_per_run
+from eventlake.operators.revisions import TIE_BREAK_SQL, latest_revision_per_run
 from eventlake.operators.validate import (
     events_in_window,
     events_since,
@@ -111,6 +111,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PREVIEW_
     return qf.select("id", "run_date", F.col("properties").getField("time").alias("time")).limit(n)
 
 
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the input tables registered as views under their names).
 # Each states independently what the view of the same subject returns; tests compare the two.
@@ -211,7 +212,8 @@ WHERE timezone('UTC', event_ts) > TIMESTAMP '{DEFAULT_SINCE}'
 
 LATEST_PER_RUN_SQL = f"""
 SELECT run_date, event_id, updated_ts, event_ts, mag, sig, latitude, longitude FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST,
+                               {TIE_BREAK_SQL}) AS rn
   FROM ({_LAKE_VALID})
 ) WHERE rn = 1
 """
@@ -219,7 +221,8 @@ SELECT run_date, event_id, updated_ts, event_ts, mag, sig, latitude, longitude F
 LATEST_OVERALL_SQL = f"""
 SELECT event_id, run_date, updated_ts, event_ts, mag, sig, latitude, longitude FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id
-                               ORDER BY updated_ms DESC NULLS LAST, run_date DESC) AS rn
+                               ORDER BY updated_ms DESC NULLS LAST, run_date DESC,
+                               {TIE_BREAK_SQL}) AS rn
   FROM ({_LAKE_VALID})
 ) WHERE rn = 1
 """
