@@ -63,6 +63,8 @@ def read_runs(spark: SparkSession, root: str, runs: list | None, fmt: str = "par
         return reader.load(root)
     keys = [str(r)[:10] for r in runs]
     if not keys:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
         return reader.load(root).limit(0)
     paths = [f"{root}/{run_col}={k}" for k in keys]
     return reader.option("basePath", root).load(paths)
