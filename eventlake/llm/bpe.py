@@ -155,9 +155,12 @@ class BytePairCodec:
         words, before = split_words(texts)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        if new := list(set(words).difference(self.known)):
+        ids = list(map(self.known.get, words))
+        if missing := [k for k, known in enumerate(ids) if known is None]:
+            new = list({words[k] for k in missing})
             self.known.update(zip(new, self.merge(new)))
-        ids = list(map(self.known.__getitem__, words))
+            for k in missing:
+                ids[k] = self.known[words[k]]
         before = before.tolist()
         return [b"".join(ids[a:b]) for a, b in zip(before, before[1:])]
 

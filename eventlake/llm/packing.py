@@ -70,12 +70,13 @@ def best_fit(lengths: list[int], row_length: int) -> list[list[int]]:
 
 def _packed(pieces: list[tuple], row_length: int, filler: int) -> pa.RecordBatch:
     ids, ends, positions, owners = [], [], [], []
+    counted = np.arange(row_length, dtype="<u4").tobytes()
     for row in best_fit([len(p[2]) for p in pieces], row_length):
         held = [pieces[i] for i in row]
         lengths = [len(p[2]) for p in held]
         rest = row_length - sum(lengths)
         ids.append(np.concatenate([*(p[2] for p in held), np.full(rest, filler, "<u4")]).tobytes())
-        positions.append(np.concatenate([np.arange(n, dtype="<u4") for n in [*lengths, rest]]).tobytes())
+        positions.append(b"".join(counted[:4 * n] for n in [*lengths, rest]))
         ends.append(np.cumsum([0, *lengths]).tolist())
         owners.append([{"doc_id": p[0], "first_token": p[1], "length": n} for p, n in zip(held, lengths)])
     owner = pa.struct([("doc_id", pa.int64()), ("first_token", pa.int64()), ("length", pa.int32())])

@@ -34,11 +34,13 @@ def add_columns(
     ``start`` runs once per task and returns a function from a list of texts to one list of values
     per added column. Columns of ``frame`` that bear an added name are replaced; all others stay.
     """
-    text = "\0text"
     clashing = {f.name.lower() for f in added}
     kept = [c for c in frame.columns if c.lower() not in clashing]
-    source = frame.select(*[frame[f"`{c}`"] for c in kept], frame[f"`{text_column}`"].alias(text))
-    schema = T.StructType([*source.schema.fields[:-1], *added.fields])
+    first = sorted(kept, key=lambda c: c.lower() != text_column.lower())
+    replaced = text_column.lower() in clashing  # then the text is read, but not returned
+    source = frame.select(*([frame[f"`{text_column}`"].alias("\0text")] if replaced else []), *[frame[f"`{c}`"] for c in first])
+    returned = source.columns[replaced:]
+    schema = T.StructType([*source.schema.fields[replaced:], *added.fields])
     kinds = [to_arrow_type(f.dataType) for f in added]
     names = [f.name for f in schema]
 
@@ -47,8 +49,9 @@ def add_columns(
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
                 part = batch.slice(first, TEXTS_AT_A_TIME)
-                values = work(part.column(part.num_columns - 1).to_pylist())
+                values = work(part.column(0).to_pylist())
                 arrays = [pa.array(v, type=k) for v, k in zip(values, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *arrays], names=names)
+                yield pa.RecordBatch.from_arrays([*part.columns[replaced:], *arrays], names=names)
 
-    return source.mapInArrow(run, schema)
+    done = source.mapInArrow(run, schema)
+    return done.select(*[done[f"`{c}`"] for c in (*kept, *names[len(returned):])])
