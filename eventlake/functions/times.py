@@ -24,8 +24,9 @@ def _in_year_range(ms: Column) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(_col(ms).cast("long"))
+    """Epoch milliseconds to a timestamp, keeping the milliseconds. Years outside 1..9999 give null."""
+    ms = _col(ms).cast("long")
+    return F.timestamp_millis(F.when(_in_year_range(ms), ms))
 
 
 def truncate_to_second_ms(ms: Column | str) -> Column:
@@ -35,13 +36,15 @@ def truncate_to_second_ms(ms: Column | str) -> Column:
 
 
 def epoch_ms_to_seconds(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp with the fraction of a second truncated toward zero."""
-    return F.timestamp_millis(truncate_to_second_ms(ms))
+    """Epoch milliseconds to a timestamp with the fraction of a second truncated toward zero.
+    Years outside 1..9999 give null."""
+    return epoch_ms_to_timestamp(truncate_to_second_ms(ms))
 
 
 def unix_day(ms: Column | str) -> Column:
     """Days since 1970-01-01 of an epoch-millisecond instant (floor, so 23:59:59.999 stays that day)."""
-    return F.floor(_col(ms).cast("long") / F.lit(MS_PER_DAY)).cast("int")
+    ms = _col(ms).cast("long")
+    return F.floor(F.when(_in_year_range(ms), ms) / F.lit(MS_PER_DAY)).cast("int")
 
 
 def epoch_ms_to_date(ms: Column | str) -> Column:

@@ -21,7 +21,6 @@ from eventlake.plans.layers import lake_validated
 from eventlake.session import ensure_checkpoint_dir, fresh_folder, use_utc
 from eventlake.sinks.writers import WriteReport, replace_runs
 from eventlake.sources.features import features_from_lines
-from eventlake.sources.files import read_runs
 from eventlake.tables import read_table
 
 KEY_BUCKETS = 64
@@ -50,8 +49,9 @@ def merge_events(spark: SparkSession, table: str, batch: DataFrame, buckets: int
     staged = batch.select(*TABLE_COLUMNS).withColumn(BUCKET, key_bucket("event_id", buckets))
     staged = latest_revision_across_runs(staged)
     if _exists(spark, table):
+        staged = staged.checkpoint()  # read twice: for its buckets and for the merge
         touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
-        current = read_runs(spark, table, touched, schema=TABLE_SCHEMA, run_col=BUCKET)
+        current = spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col(BUCKET).isin(touched))
         merged = latest_revision_across_runs(current.select(*TABLE_COLUMNS, BUCKET).unionByName(staged))
         merged = merged.checkpoint()
     else:
@@ -64,16 +64,15 @@ def read_event_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every run of the bronze feature lines into one keyed event table and read it back.
-
-    All runs go in as one batch: merging is a max over a total order, so one merge of all runs
-    equals merging them one by one in date order.
-    """
+    """Merge the runs of the bronze feature lines into one keyed event table, a quarter year at a time
+    in date order, and read it back."""
     use_utc(spark)
     table = f"{fresh_folder(spark, 'event_table')}/events"
     lines = read_table(spark, tables_dir, "feature_lines")
     validated = lake_validated(features_from_lines(lines, "line", keep=["run_date"]))
-    merge_events(spark, table, validated)
+    quarter = F.date_trunc("quarter", F.col("run_date").cast("date")).cast("date")
+    for (start,) in lines.select(quarter.alias("quarter")).distinct().orderBy("quarter").collect():
+        merge_events(spark, table, validated.where(quarter == F.lit(start)))
     return read_event_table(spark, table)
 
 

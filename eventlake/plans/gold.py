@@ -91,7 +91,7 @@ def served_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     kpis = kpi_rollup(read_table(spark, tables_dir, "served_events"))
     out = fresh_folder(spark, "served_kpis")
-    writer = kpis.coalesce(1).write.mode("overwrite")
+    writer = kpis.repartition(1).write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(out)

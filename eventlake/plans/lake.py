@@ -70,6 +70,11 @@ def _only(df: DataFrame, runs: list[str] | None, col: str = "run_date") -> DataF
     return df.where(F.col(col).cast("string").isin(list(runs)))
 
 
+def distinct_runs(rows: DataFrame) -> list[str]:
+    """The run dates of ``rows``, as ISO text in order: one for each day loaded."""
+    return sorted(r[0] for r in rows.select(F.col("run_date").cast("string")).where("run_date IS NOT NULL").distinct().collect())
+
+
 def read_layer(spark: SparkSession, root: str, layer: str, runs: list[str] | None = None) -> DataFrame:
     """Read a stored Parquet layer (all runs, or the given ones; other runs' folders are pruned)."""
     schema = GOLD_READ if layer == "gold" else SILVER_READ
@@ -86,8 +91,8 @@ def archive_responses(payloads: DataFrame, root: str, run_of=None) -> WriteRepor
 
 
 def read_archive(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
-    lines = read_text_lines(spark, f"{root}/archive")
-    return _only(lines, runs).select("run_date", F.col("line").alias("payload"))
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("run_date", T.DateType())])
+    return read_runs(spark, f"{root}/archive", runs, fmt="text", schema=schema).select("run_date", F.col("value").alias("payload"))
 
 
 def run_lake_bronze(spark: SparkSession, payloads: DataFrame, root: str) -> LakeRun:
@@ -116,12 +121,15 @@ def run_lake_silver(spark: SparkSession, lines: DataFrame, root: str, runs: list
                     write_rejects: bool = True) -> LakeRun:
     """Bronze feature lines (``run_date``, ``line``) to silver per run, plus the rejected rows.
 
+    Every run of the lines is replaced (or those in ``runs``), also where no row is valid or rejected.
     The flattened rows feed two writes, so they are persisted once instead of parsed twice.
     """
     result = LakeRun(root)
+    runs = runs if runs is not None else distinct_runs(lines)
     features = features_from_lines(lines, "line", keep=["run_date"])
     flat = flatten_lake(features, keep_updated_ms=True).withColumn("reason", rejection_reason())
-    flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
+    if write_rejects:
+        flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = flat.where(F.col("reason").isNull()).drop("reason")
         silver = latest_revision_per_run(valid).select(*schemas.SILVER_LAKE_COLUMNS)
@@ -154,8 +162,10 @@ def read_kpis(spark: SparkSession, root: str, runs: list[str] | None = None) ->
 def run_lake_daily(spark: SparkSession, features: DataFrame, places: DataFrame, root: str,
                    runs: list[str] | None = None) -> LakeRun:
     """The whole daily lake job over nested feature records: bronze JSON lines, silver, gold, KPIs,
-    the 20 busiest KPI rows, and rows per layer and run."""
+    the 20 busiest KPI rows, and rows per layer and run. With ``runs``, only those runs are read and
+    replaced, in every layer."""
     result = LakeRun(root)
+    features = _only(features, runs)
     bronze = features.select("run_date", F.to_json(F.struct("id", "type", "geometry", "properties")).alias("line"))
     result.reports["bronze"] = write_text_runs(bronze, f"{root}/bronze", "line", runs=runs)
     runs = runs if runs is not None else result.reports["bronze"].runs
@@ -234,7 +244,7 @@ def lake_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     while writing."""
     root = _root(spark, "lake_counts")
     lines = read_table(spark, tables_dir, "feature_lines")
-    runs = sorted(str(r[0]) for r in lines.select("run_date").distinct().collect())
+    runs = distinct_runs(lines)
     bronze = write_text_runs(lines, f"{root}/bronze", "line", runs=runs)
     stored = read_text_lines(spark, f"{root}/bronze")
     silver = run_lake_silver(spark, _only(stored, runs), root, runs=runs, write_rejects=False)
@@ -267,11 +277,10 @@ def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.col("slice_start").alias("run_date"), "body")
     entries = explode_features(runs, keep=["run_date"])
     silver = lake_silver_from_lines(entries, line_col="feature")
-    report = replace_runs(silver, f"{root}/silver", cluster_by=["event_date"])
+    report = replace_runs(silver, f"{root}/silver", runs=distinct_runs(runs), cluster_by=["event_date"])
     return read_layer(spark, root, "silver", report.runs)
 
 
-
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, input tables registered as views under their names): lake silver
 # stated over the JSON text of the bronze lines.

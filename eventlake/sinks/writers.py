@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -32,27 +33,39 @@ def _run_key(value) -> str:
     return str(value)
 
 
-def _observed(df: DataFrame, run_col: str | None, runs: list | None, name: str):
+#: Runs that one write may hold. The sketch that counts them is exact up to its size.
+MOST_RUNS = 50_000
+
+
+def _observed(df: DataFrame, run_col: str | None, name: str):
+    """``df`` that counts its rows, and those of each run, in one aggregate while it is written."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if run_col is not None:
-        # Distinct runs written: one entry per run, a calendar-bounded handful per job.
-        aggs.append(F.collect_set(F.col(run_col).cast("string")).alias("_runs"))
-    keys: list[str] = []
-    if run_col is not None and runs:
-        for i, r in enumerate(runs):
-            key = _run_key(r)
-            keys.append(key)
-            aggs.append(F.count_if(F.col(run_col).cast("string") == F.lit(key)).alias(f"_run{i}"))
+        run = F.coalesce(F.col(run_col).cast("string"), F.lit(NULL_RUN))
+        aggs.append(F.call_function("approx_top_k", run, F.lit(MOST_RUNS), F.lit(2 * MOST_RUNS)).alias("_runs"))
     obs = Observation(name)
-    return df.observe(obs, *aggs), obs, keys
+    return df.observe(obs, *aggs), obs
+
 
+#: Spark's folder name for rows without a run.
+NULL_RUN = "__HIVE_DEFAULT_PARTITION__"
 
-def _metrics(obs: Observation) -> dict:
-    """Observed metrics; a plan with no partitions at all produces none, which means no rows."""
+
+def _metrics(obs: Observation, df: DataFrame) -> dict:
+    """Observed metrics. A plan without partitions has none; any other lack of them is an error."""
     try:
         return dict(obs.get)
     except Exception:  # py4j surfaces the missing metrics row as a failed assertion
-        return {}
+        if df.isEmpty():
+            return {"_rows": 0}
+        raise
+
+
+def _counts(stats: dict, path: str) -> dict[str, int]:
+    counts = {r["item"]: r["count"] for r in stats.get("_runs") or []}
+    if sum(counts.values()) != stats["_rows"]:
+        raise RuntimeError(f"{path}: rows per run do not add up; write at most {MOST_RUNS} runs at a time")
+    return counts
 
 
 def _writer(df: DataFrame, fmt: str, options: dict | None):
@@ -77,7 +90,7 @@ def replace_runs(df: DataFrame, path: str, fmt: str = "parquet", run_col: str =
     as KPI tables), ``"as_is"`` keeps the caller's partitioning and order. ``cluster_by`` sorts rows
     within files so related rows share row groups.
     """
-    observed, obs, keys = _observed(df, run_col, runs, f"write_{uuid.uuid4().hex}")
+    observed, obs = _observed(df, run_col, f"write_{uuid.uuid4().hex}")
     if layout == "one_file":
         shaped = observed.repartition(run_col)
     elif layout == "rebalance":
@@ -95,21 +108,42 @@ def replace_runs(df: DataFrame, path: str, fmt: str = "parquet", run_col: str =
         .partitionBy(run_col)
         .save(path)
     )
-    stats = _metrics(obs)
-    per_run = {k: int(stats.get(f"_run{i}", 0)) for i, k in enumerate(keys)}
-    for key, n in per_run.items():
-        if n == 0:
-            empty = df.limit(0).drop(run_col)
-            _writer(empty.coalesce(1), fmt, options).mode("overwrite").save(f"{path}/{run_col}={key}")
-    written = sorted(set(stats.get("_runs") or []) | set(per_run))
-    return WriteReport(path=path, rows=int(stats.get("_rows", 0)), per_run=per_run, runs=written)
+    stats = _metrics(obs, df)
+    counts = _counts(stats, path)
+    per_run = {k: counts.get(k, 0) for k in map(_run_key, runs or [])}
+    _clear_runs(df, [k for k, n in per_run.items() if n == 0], path, fmt, run_col, options)
+    written = sorted((set(counts) | set(per_run)) - {NULL_RUN})
+    return WriteReport(path=path, rows=int(stats["_rows"]), per_run=per_run, runs=written)
+
+
+def _clear_runs(df: DataFrame, runs: list[str], path: str, fmt: str, run_col: str, options: dict | None) -> None:
+    """Leave each run empty: a stored one is replaced by one without rows, several at a time; a run that
+    was never stored gets an empty folder, so that it can be read by name."""
+    if not runs:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stored = {entry.getPath().getName() for entry in files.listStatus(root)} if files.exists(root) else set()
+    empty = spark.createDataFrame([], df.drop(run_col).schema).coalesce(1)
+
+    def clear(key: str) -> None:
+        folder = f"{run_col}={key}"
+        if folder in stored:
+            _writer(empty, fmt, options).mode("overwrite").save(f"{path}/{folder}")
+        else:
+            files.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}"))
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(clear, runs))
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> WriteReport:
     """Append to an unpartitioned table. Re-running the same batch adds its rows again."""
-    observed, obs, _ = _observed(df, None, None, f"append_{uuid.uuid4().hex}")
+    observed, obs = _observed(df, None, f"append_{uuid.uuid4().hex}")
     _writer(observed, fmt, options).mode("append").save(path)
-    return WriteReport(path=path, rows=int(_metrics(obs).get("_rows", 0)))
+    return WriteReport(path=path, rows=int(_metrics(obs, df)["_rows"]))
 
 
 CSV_OPTIONS = {

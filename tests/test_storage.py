@@ -44,6 +44,36 @@ def test_empty_run_clears_and_keeps_schema(spark, folder):
     assert one.count() == 0 and one.columns == ["k", "v", "run_date"]
 
 
+def test_missing_metrics_never_clear_a_run(spark, folder, monkeypatch):
+    from eventlake.sinks import writers
+
+    class Silent:
+        """An observation whose metrics cannot be read."""
+
+        def __init__(self, name):
+            self.real = writers_observation(name)
+
+        def __getattr__(self, name):
+            if name == "get":
+                raise RuntimeError("no metrics")
+            return getattr(self.real, name)
+
+    writers_observation = writers.Observation
+    path = os.path.join(folder, "t")
+    monkeypatch.setattr(writers, "_observed", lambda df, run_col, name: (df, Silent(name)))
+    with pytest.raises(RuntimeError, match="no metrics"):
+        replace_runs(_rows(spark, [("a", 1, D1), ("b", 2, D2)]), path, runs=["2024-01-01", "2024-01-02"])
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
+def test_runs_are_counted_in_one_aggregate(spark, folder):
+    days = spark.range(4000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"),
+                                    F.date_add(F.lit("2024-01-01"), (F.col("id") % 40).cast("int")).alias("run_date"))
+    runs = [str(D1 + dt.timedelta(days=i)) for i in range(45)]
+    rep = replace_runs(days, os.path.join(folder, "t"), runs=runs)
+    assert rep.per_run == {r: 100 if i < 40 else 0 for i, r in enumerate(runs)} and rep.rows == 4000
+
+
 def test_run_read_prunes_other_runs(spark, folder):
     path = os.path.join(folder, "t")
     replace_runs(_rows(spark, [("a", 1, D1), ("b", 2, D2)]), path)
