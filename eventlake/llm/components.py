@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     harmless. Each round is checkpointed, so lost executors never force earlier rounds to rerun.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     mark = None
     while True:
         stars = _stars(_stars(stars, larger=True), larger=False).checkpoint()
