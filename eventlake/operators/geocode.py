@@ -1,232 +1,203 @@
-"""Nearest-place lookup: give each position the nearest place of a gazetteer and its country code.
-
-Strategy: the gazetteer is a reference table of bounded size. It is collected once, behind a checked
-row bound, and shipped to executors as a broadcast variable; each Arrow batch of positions is then
-searched with NumPy inside a ``pandas_udf``. No join and no shuffle are needed, so the lookup scales
-linearly with the number of positions and runs wherever the positions already are.
-
-Great-circle search uses unit vectors: on a sphere the nearest place is the one with the largest dot
-product, so a block of positions is scored against all places with one matrix product. Places within
-a tiny tolerance of the best score are re-ranked by the exact haversine term, rounded to 12 decimals,
-ties going to the smallest ``place_id``. The planar (degrees) variant screens candidates the same way
-and re-ranks them by exact Euclidean distance.
+"""Nearest-place lookup: give each position the nearest place of a gazetteer of any size.
+
+The places are sorted along a space-filling curve and cut into blocks that a task can hold. Each distinct
+position goes to the blocks that can hold its nearest place, nearly always one: those whose bounding box
+is no farther away than the nearest of a few sampled places. Inside a task, the block is searched in the same way,
+leaf by leaf. Only the boxes and the sample, both of bounded size, pass through the driver, and a crowd
+of positions around one block is spread over several tasks.
+
+Great-circle search measures chords between points on the unit sphere, so neither the poles nor longitude
+180 need special care. Places about as near as the best one are then ranked by their haversine term, rounded to 12
+decimals, ties going to the smallest ``place_id``. The planar variant does the same with degrees.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from eventlake.functions.geometry import valid_position
+from eventlake.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
-# Gazetteers up to this many places are broadcast (about 60 bytes per place in each Python worker).
-MAX_BROADCAST_PLACES = 500_000
-# Score-matrix cells per NumPy block (float64): bounds a worker's scratch memory to ~32 MB.
-BLOCK_CELLS = 1 << 22
-# Candidate tolerances: dot products carry ~1e-16 error, and equal 12-decimal haversine terms can
-# differ by 1e-12 in the term, i.e. 2e-12 in the dot product.
-DOT_TOLERANCE = 3e-12
-PLANAR_TOLERANCE = 1e-9
-
-MATCH_TYPE = T.StructType([
-    T.StructField("place_id", T.LongType()),
-    T.StructField("cc", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-])
-
-
-class GazetteerTooLarge(ValueError):
-    """The gazetteer exceeds the broadcast bound."""
-
-
-def gazetteer_arrays(pdf: pd.DataFrame) -> dict:
-    """Places as plain NumPy arrays sorted by ``place_id`` (index order is id order, which settles
-    ties). Plain arrays unpickle on any worker without this package installed."""
-    pdf = pdf.dropna(subset=["place_id", "lat", "lon"]).sort_values("place_id", kind="mergesort")
-    lat = pdf["lat"].to_numpy(dtype=np.float64)
-    lon = pdf["lon"].to_numpy(dtype=np.float64)
-    return {
-        "place_id": pdf["place_id"].to_numpy(dtype=np.int64),
-        "lat": lat,
-        "lon": lon,
-        "cc": pdf["cc"].to_numpy(dtype=object),
-        "xyz": unit_vectors(lat, lon),
-    }
-
-
-def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+#: Places in a block. Gazetteers of more than MOST_BLOCKS times as many get larger blocks instead of more.
+BLOCK_PLACES = 8_192
+MOST_BLOCKS = 4_096
+#: Places sampled for the first estimate: one in SAMPLE_STEP, and about SAMPLE_PLACES at most.
+SAMPLE_STEP = 16
+SAMPLE_PLACES = 65_536
+#: Positions that one task searches a block for.
+TASK_POSITIONS = 16_384
+#: Places in a leaf, and pairs of a position and a leaf looked at together.
+LEAF = 64
+LEAF_PAIRS = 1 << 16
+#: Squared distances this close may still tie. Equal 12-decimal haversine terms differ by up to 4e-12 here.
+TOLERANCE = {"great_circle": 8e-12, "planar": 1e-9}
+
+
+def _curve(lat: Column, lon: Column) -> Column:
+    """Place on a Z-order curve: the bits of both coordinates in turn."""
+
+    def spread(share: Column) -> Column:
+        bits = F.least(F.greatest(share, F.lit(0.0)) * 65536, F.lit(65535.0)).cast("long")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return F.shiftleft(spread((lat + 90) / 180), 1).bitwiseOR(spread((lon + 180) / 360))
+
+
+def _axes(lat: Column, lon: Column, metric: str) -> list[Column]:
+    if metric == "planar":
+        return [lat, lon]
+    return [F.cos(F.radians(lat)) * F.cos(F.radians(lon)), F.cos(F.radians(lat)) * F.sin(F.radians(lon)), F.sin(F.radians(lat))]
+
+
+def points(lat: np.ndarray, lon: np.ndarray, metric: str) -> np.ndarray:
+    """Positions as points whose straight distance orders them as ``metric`` does."""
+    if metric == "planar":
+        return np.stack([lat, lon], axis=1)
     phi, lam = np.radians(lat), np.radians(lon)
-    c = np.cos(phi)
-    return np.stack([c * np.cos(lam), c * np.sin(lam), np.sin(phi)], axis=1)
+    return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=1)
 
 
 def haversine_term(lat1, lon1, lat2, lon2) -> np.ndarray:
     """The haversine term ``h``; the distance is ``2 R asin(sqrt(h))``. Wraps across longitude 180."""
     p1, p2 = np.radians(lat1), np.radians(lat2)
-    dphi = p2 - p1
-    dlam = np.radians(lon2 - lon1)
-    h = np.sin(dphi / 2.0) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlam / 2.0) ** 2
+    h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
     return np.clip(h, 0.0, 1.0)
 
 
-def _pick(rows: np.ndarray, cols: np.ndarray, score: np.ndarray, n: int):
-    """Per row, the candidate with the least (score, column); returns (column, score) arrays."""
-    order = np.lexsort((cols, score, rows))
-    r = rows[order]
-    first = order[np.r_[True, r[1:] != r[:-1]]] if len(order) else order
-    best_col = np.full(n, -1, dtype=np.int64)
-    best_score = np.full(n, np.nan)
-    best_col[rows[first]] = cols[first]
-    best_score[rows[first]] = score[first]
-    return best_col, best_score
-
-
-def search_great_circle(lat: np.ndarray, lon: np.ndarray, g: dict):
-    """Index into ``g`` and haversine term of the nearest place of each position."""
-    n, m = len(lat), len(g["place_id"])
-    idx = np.full(n, -1, dtype=np.int64)
-    hterm = np.full(n, np.nan)
-    if n == 0 or m == 0:
-        return idx, hterm
-    p = unit_vectors(lat, lon)
-    step = max(1, BLOCK_CELLS // m)
-    for s in range(0, n, step):
-        e = min(n, s + step)
-        dots = p[s:e] @ g["xyz"].T
-        best = dots.max(axis=1)
-        rows, cols = np.nonzero(dots >= (best - DOT_TOLERANCE)[:, None])
-        h = haversine_term(lat[s:e][rows], lon[s:e][rows], g["lat"][cols], g["lon"][cols])
-        q = np.floor(h * 1e12 + 0.5)
-        bc, _ = _pick(rows, cols, q, e - s)
-        idx[s:e] = bc
-        hterm[s:e] = haversine_term(lat[s:e], lon[s:e], g["lat"][bc], g["lon"][bc])
-    return idx, hterm
-
-
-def search_planar(lat: np.ndarray, lon: np.ndarray, g: dict):
-    """Index into ``g`` and distance in degrees of the nearest place, by flat Euclidean distance
-    on (lat, lon) with no wrap at longitude 180."""
-    n, m = len(lat), len(g["place_id"])
-    idx = np.full(n, -1, dtype=np.int64)
-    dist = np.full(n, np.nan)
-    if n == 0 or m == 0:
-        return idx, dist
-    gnorm = g["lat"] ** 2 + g["lon"] ** 2
-    step = max(1, BLOCK_CELLS // m)
-    for s in range(0, n, step):
-        e = min(n, s + step)
-        la, lo = lat[s:e], lon[s:e]
-        approx = gnorm[None, :] - 2.0 * (la[:, None] * g["lat"][None, :] + lo[:, None] * g["lon"][None, :])
-        best = approx.min(axis=1)
-        rows, cols = np.nonzero(approx <= (best + PLANAR_TOLERANCE)[:, None])
-        d = np.sqrt((la[rows] - g["lat"][cols]) ** 2 + (lo[rows] - g["lon"][cols]) ** 2)
-        bc, bd = _pick(rows, cols, d, e - s)
-        idx[s:e] = bc
-        dist[s:e] = bd
-    return idx, dist
-
-
-def _match_frame(lat: pd.Series, lon: pd.Series, g: dict, metric: str) -> pd.DataFrame:
-    la = pd.to_numeric(lat, errors="coerce").to_numpy(dtype=np.float64)
-    lo = pd.to_numeric(lon, errors="coerce").to_numpy(dtype=np.float64)
-    ok = np.isfinite(la) & np.isfinite(lo) & (np.abs(la) <= 90.0) & (np.abs(lo) <= 180.0)
-    n = len(la)
-    place_id = np.zeros(n, dtype=np.int64)
-    cc = np.full(n, None, dtype=object)
-    distance = np.full(n, np.nan)
-    found = np.zeros(n, dtype=bool)
-    sel = np.flatnonzero(ok)
-    if len(sel) and len(g["place_id"]):
-        if metric == "great_circle":
-            i, h = search_great_circle(la[sel], lo[sel], g)
-            d = 2.0 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(h))
+def box_distances(p: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to each box, 0 inside it."""
+    total = np.zeros((len(p), len(low)))
+    for axis in range(p.shape[1]):
+        at = p[:, axis, None]
+        total += np.maximum(np.maximum(low[:, axis] - at, at - high[:, axis]), 0) ** 2
+    return total
+
+
+def nearest_points(p: np.ndarray, places: np.ndarray, slack: float) -> Iterator[tuple]:
+    """For a few of the points ``p`` at a time: their start, the squared distance of each to the nearest of
+    ``places``, and the pairs (point, place) within ``slack`` of it. Places that follow each other should be close."""
+    filled = np.pad(places, ((0, -len(places) % LEAF), (0, 0)), mode="edge").reshape(-1, LEAF, places.shape[1])
+    low, high = filled.min(axis=1), filled.max(axis=1)
+    step = max(1, LEAF_PAIRS // len(filled))
+    for start in range(0, len(p), step):
+        some = p[start:start + step]
+        bounds = box_distances(some, low, high)
+        first = ((filled[bounds.argmin(axis=1)] - some[:, None]) ** 2).sum(axis=2).min(axis=1)
+        rows, leaves = np.nonzero(bounds <= first[:, None] + slack)
+        away = ((filled[leaves] - some[rows, None]) ** 2).sum(axis=2)
+        best = first.copy()
+        np.minimum.at(best, rows, away.min(axis=1))
+        pair, place = np.nonzero(away <= best[rows, None] + slack)
+        yield start, best, rows[pair], np.minimum(leaves[pair] * LEAF + place, len(places) - 1)
+
+
+def search_block(positions: pd.DataFrame, places: pd.DataFrame, metric: str) -> pd.DataFrame:
+    """Each position (``latitude, longitude``) with the nearest of ``places`` (``place_id, lat, lon, cc, curve``):
+    ``score`` to compare by, ``place_id, cc, distance``. Without places these are null."""
+    if places.empty:
+        return positions[["latitude", "longitude"]].assign(score=None, place_id=None, cc=None, distance=None)
+    places = places.sort_values(["curve", "lat", "lon"])
+    ids, lat, lon = (places[c].to_numpy() for c in ("place_id", "lat", "lon"))
+    at_lat, at_lon = positions["latitude"].to_numpy(), positions["longitude"].to_numpy()
+    found = []
+    for start, _, rows, cols in nearest_points(points(at_lat, at_lon, metric), points(lat, lon, metric), TOLERANCE[metric]):
+        rows = rows + start
+        if metric == "planar":
+            distance = np.sqrt((at_lat[rows] - lat[cols]) ** 2 + (at_lon[rows] - lon[cols]) ** 2)
+            score = distance
         else:
-            i, d = search_planar(la[sel], lo[sel], g)
-        hit = i >= 0
-        rows = sel[hit]
-        place_id[rows] = g["place_id"][i[hit]]
-        cc[rows] = g["cc"][i[hit]]
-        distance[rows] = d[hit]
-        found[rows] = True
-    out = pd.DataFrame({
-        "place_id": pd.array(np.where(found, place_id, 0), dtype="Int64"),
-        "cc": cc,
-        "distance": distance,
-    })
-    out.loc[~found, "place_id"] = pd.NA
-    out.loc[~found, "distance"] = np.nan
-    # A place without a code is a valid match whose code is null.
-    out["cc"] = out["cc"].where(pd.notna(out["cc"]), None)
-    return out
-
-
-def load_gazetteer(places: DataFrame, max_places: int = MAX_BROADCAST_PLACES, id_col: str = "place_id",
-                   lat_col: str = "lat", lon_col: str = "lon", cc_col: str = "cc") -> dict:
-    """Collect the gazetteer for broadcast, after checking it is within ``max_places`` rows."""
-    n = places.count()
-    if n > max_places:
-        raise GazetteerTooLarge(
-            f"gazetteer has {n} places, above the broadcast bound of {max_places}; "
-            "raise max_places only if every executor can hold it"
-        )
-    pdf = places.select(
-        F.col(id_col).cast("long").alias("place_id"), F.col(lat_col).cast("double").alias("lat"),
-        F.col(lon_col).cast("double").alias("lon"), F.col(cc_col).cast("string").alias("cc"),
-    ).toPandas()
-    return gazetteer_arrays(pdf)
-
-
-class PlaceIndex:
-    """A broadcast gazetteer and the column functions that search it."""
-
-    def __init__(self, spark: SparkSession, places: DataFrame, max_places: int = MAX_BROADCAST_PLACES):
-        self.gazetteer = load_gazetteer(places, max_places)
-        self._bc = spark.sparkContext.broadcast(self.gazetteer)
-        # The search code travels with the UDF, so executors need not have the package installed.
-        cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def nearest(self, lat: Column | str, lon: Column | str, metric: str = "great_circle") -> Column:
-        """Struct ``(place_id, cc, distance)`` of the nearest place; null fields when a coordinate is
-        null, non-numeric or out of range. ``distance`` is km (great circle) or degrees (planar)."""
-        if metric not in ("great_circle", "planar"):
-            raise ValueError(f"unknown metric {metric!r}")
-        bc = self._bc
-
-        @F.pandas_udf(MATCH_TYPE)
-        def nearest_place(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
-            return _match_frame(la, lo, bc.value, metric)
-
-        lat = F.col(lat) if isinstance(lat, str) else lat
-        lon = F.col(lon) if isinstance(lon, str) else lon
-        return nearest_place(lat.cast("double"), lon.cast("double"))
-
-    def country_code(self, lat: Column | str, lon: Column | str) -> Column:
-        """Country code of the nearest place by great-circle distance; null where a coordinate is
-        missing or out of range, or the nearest place has no code."""
-        return self.nearest(lat, lon).getField("cc")
-
-    def destroy(self) -> None:
-        self._bc.destroy()
-
-
-def nearest_places(spark: SparkSession, positions: DataFrame, places: DataFrame, metric: str = "great_circle",
+            term = haversine_term(at_lat[rows], at_lon[rows], lat[cols], lon[cols])
+            distance, score = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(term)), np.floor(term * 1e12 + 0.5)
+        order = np.lexsort((ids[cols], score, rows))
+        best = order[np.unique(rows[order], return_index=True)[1]]
+        found.append(pd.DataFrame({
+            "latitude": at_lat[rows[best]], "longitude": at_lon[rows[best]], "score": score[best],
+            "place_id": ids[cols[best]], "cc": places["cc"].to_numpy()[cols[best]], "distance": distance[best],
+        }))
+    return pd.concat(found)
+
+
+def _place_blocks(places: DataFrame) -> tuple[DataFrame, int]:
+    """Places cut into blocks along the curve, and how many rows the gazetteer has. Of places at one position,
+    only the smallest id can win. The blocks are stored, as a repeated task could cut them elsewhere."""
+    rows = places.count()
+    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
+    usable = places.select(F.col("place_id").cast("long"), lat.alias("lat"), lon.alias("lon"), F.col("cc").cast("string")).where(
+        "place_id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180")
+    sites = usable.groupBy("lat", "lon").agg(F.min(F.struct("place_id", "cc")).alias("place"))
+    sites = sites.select("place.place_id", "lat", "lon", "place.cc", _curve(F.col("lat"), F.col("lon")).alias("curve"))
+    blocks = min(MOST_BLOCKS, math.ceil(rows / BLOCK_PLACES)) or 1
+    cut = sites.repartitionByRange(blocks, "curve", "lat", "lon").withColumn("block", F.spark_partition_id())
+    return cut.checkpoint(), rows
+
+
+def nearest_places(positions: DataFrame, places: DataFrame, metric: str = "great_circle",
                    lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Distinct valid positions with their nearest place: ``latitude, longitude, place_id, cc`` and
-    ``distance_km`` (great circle) or ``distance_deg`` (planar)."""
-    from eventlake.functions.geometry import valid_position
-
-    pts = positions.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).where(
-        valid_position("latitude", "longitude")
-    ).distinct()
-    index = PlaceIndex(spark, places)
-    m = index.nearest("latitude", "longitude", metric).alias("_m")
-    dist_name = "distance_km" if metric == "great_circle" else "distance_deg"
-    return pts.select("latitude", "longitude", m).select(
-        "latitude", "longitude", F.col("_m.place_id").alias("place_id"), F.col("_m.cc").alias("cc"),
-        F.col("_m.distance").alias(dist_name),
-    )
+    """Distinct valid positions with their nearest place (``place_id, lat, lon, cc``): ``latitude, longitude,
+    place_id, cc`` and ``distance_km`` (great circle) or ``distance_deg`` (planar). Null and invalid positions
+    are left out; without any place, the columns of the place are null."""
+    if metric not in TOLERANCE:
+        raise ValueError(f"unknown metric {metric!r}")
+    ensure_checkpoint_dir(positions.sparkSession)
+    # The search code travels with the tasks, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    sites, rows = _place_blocks(places)
+    axes = _axes(F.col("lat"), F.col("lon"), metric)
+    corners = [bound(axis).alias(f"{name}{i}") for name, bound in (("low", F.min), ("high", F.max)) for i, axis in enumerate(axes)]
+    boxes = sites.groupBy("block").agg(*corners).toPandas()
+    step = max(SAMPLE_STEP, math.ceil(rows / SAMPLE_PLACES))
+    sample = sites.where(F.pmod(F.xxhash64("place_id"), F.lit(step)) == 0).select("lat", "lon", "curve").toPandas().sort_values("curve")
+    block_ids = boxes["block"].to_numpy()
+    low, high = (boxes[[f"{name}{i}" for i in range(len(axes))]].to_numpy() for name in ("low", "high"))
+    known = points(sample["lat"].to_numpy(), sample["lon"].to_numpy(), metric)
+
+    def choose_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(block_ids):
+                yield batch.assign(block=-1)
+                continue
+            p = points(batch["latitude"].to_numpy(), batch["longitude"].to_numpy(), metric)
+            reach = np.full(len(p), np.inf)
+            for start, best, _, _ in nearest_points(p, known, 0.0) if len(known) else ():
+                reach[start:start + len(best)] = best
+            for start in range(0, len(p), 1024):
+                near = box_distances(p[start:start + 1024], low, high) <= reach[start:start + 1024, None] + TOLERANCE[metric]
+                at, block = np.nonzero(near)
+                yield batch.iloc[at + start].assign(block=block_ids[block])
+
+    valid = positions.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).where(valid_position("latitude", "longitude"))
+    asked = valid.distinct().mapInPandas(choose_blocks, "latitude double, longitude double, block int").checkpoint()
+    # One row per block: small enough to send everywhere.
+    tasks = F.broadcast(asked.groupBy("block").agg(F.ceil(F.count("*") / TASK_POSITIONS).alias("tasks")))
+    asked = asked.join(tasks, "block").withColumn("task", F.pmod(F.xxhash64("latitude", "longitude"), "tasks")).drop("tasks")
+    copies = sites.join(tasks, "block").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks")
+
+    def search(asked: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        return search_block(asked, places, metric)
+
+    found = asked.groupBy("block", "task").cogroup(copies.groupBy("block", "task")).applyInPandas(
+        search, "latitude double, longitude double, score double, place_id long, cc string, distance double")
+    best = found.groupBy("latitude", "longitude").agg(F.min(F.struct("score", "place_id", "cc", "distance")).alias("best"))
+    distance = "distance_km" if metric == "great_circle" else "distance_deg"
+    return best.select("latitude", "longitude", "best.place_id", "best.cc", F.col("best.distance").alias(distance))
+
+
+def with_country_code(rows: DataFrame, places: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """``rows`` with ``country_code``, that of the nearest place by great-circle distance; null where a
+    coordinate is missing or out of range, or the nearest place has no code. Each distinct position is
+    looked up once."""
+    codes = nearest_places(rows, places, lat=lat, lon=lon).select(
+        F.col("latitude").alias("_at_lat"), F.col("longitude").alias("_at_lon"), F.col("cc").alias("country_code"))
+    same = (F.col(lat) == F.col("_at_lat")) & (F.col(lon) == F.col("_at_lon"))
+    return rows.join(codes, same, "left").drop("_at_lat", "_at_lon")

@@ -10,7 +10,7 @@ from eventlake import schemas
 from eventlake.functions.geometry import valid_position
 from eventlake.functions.numbers import to_number
 from eventlake.operators.flatten import flatten_lake, flatten_package
-from eventlake.operators.geocode import PlaceIndex, nearest_places
+from eventlake.operators.geocode import nearest_places, with_country_code
 from eventlake.operators.rollups import (
     approx_p95_by,
     class_counts,
@@ -41,13 +41,18 @@ def _flat_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_place_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct valid feature position with its nearest place by great-circle distance."""
     places = read_table(spark, tables_dir, "places")
-    return nearest_places(spark, _flat_positions(spark, tables_dir), places, "great_circle")
+    return nearest_places(_flat_positions(spark, tables_dir), places)
+
+
+def nearest_locality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct valid feature position with its nearest locality of the large gazetteer."""
+    return nearest_places(_flat_positions(spark, tables_dir), read_table(spark, tables_dir, "localities"))
 
 
 def nearest_place_planar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct valid feature position with its nearest place by flat distance in degrees."""
     places = read_table(spark, tables_dir, "places")
-    return nearest_places(spark, _flat_positions(spark, tables_dir), places, "planar")
+    return nearest_places(_flat_positions(spark, tables_dir), places, "planar")
 
 
 def event_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +60,8 @@ def event_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = _flat_positions(spark, tables_dir)
     lat, lon = F.col("latitude"), F.col("longitude")
     rows = flat.where(lat.isNull() | lon.isNull() | valid_position(lat, lon))
-    index = PlaceIndex(spark, read_table(spark, tables_dir, "places"))
-    return rows.select("run_date", "event_id", "latitude", "longitude",
-                       index.country_code("latitude", "longitude").alias("country_code"))
+    rows = rows.select("run_date", "event_id", "latitude", "longitude")
+    return with_country_code(rows, read_table(spark, tables_dir, "places"))
 
 
 def line_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,10 +72,8 @@ def line_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     coords = raw.getField("geometry").getField("coordinates")
     lon = to_number(F.get(coords, 0))
     lat = to_number(F.get(coords, 1))
-    index = PlaceIndex(spark, read_table(spark, tables_dir, "places"))
-    return lines.select("run_date", "line", lat.alias("_lat"), lon.alias("_lon")).select(
-        "run_date", "line", index.country_code("_lat", "_lon").alias("country_code")
-    )
+    rows = lines.select("run_date", "line", lat.alias("latitude"), lon.alias("longitude"))
+    return with_country_code(rows, read_table(spark, tables_dir, "places")).drop("latitude", "longitude")
 
 
 def daily_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +109,7 @@ def lake_gold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake gold events computed from the nested features and the gazetteer (not stored)."""
     use_utc(spark)
     silver = lake_silver(read_table(spark, tables_dir, "quake_features"))
-    index = PlaceIndex(spark, read_table(spark, tables_dir, "places"))
-    return enrich_lake(silver, index)
+    return enrich_lake(silver, read_table(spark, tables_dir, "places"))
 
 
 def gold_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ WHERE geometry.coordinates[2] BETWEEN -90 AND 90 AND geometry.coordinates[1] BET
 """
 
 
-def nearest_sql(points: str, metric: str = "great_circle") -> str:
+def nearest_sql(points: str, metric: str = "great_circle", places: str = "places") -> str:
     """SQL giving each (latitude, longitude) of ``points`` its nearest place."""
     if metric == "great_circle":
         score = ("least(greatest(pow(sin(radians(g.lat - p.latitude) / 2), 2) + cos(radians(p.latitude))"
@@ -150,7 +151,7 @@ SELECT latitude, longitude, m.place_id, m.cc, {dist} AS distance
 FROM (
   SELECT latitude, longitude, min_by(struct_pack(place_id, cc, s), struct_pack(k := {key}, place_id)) AS m
   FROM (SELECT p.latitude, p.longitude, g.place_id, g.cc, {score} AS s
-        FROM ({points}) p CROSS JOIN places g)
+        FROM ({points}) p CROSS JOIN {places} g)
   GROUP BY latitude, longitude
 )
 """
@@ -160,6 +161,11 @@ NEAREST_PLACE_TABLE_SQL = f"""
 SELECT latitude, longitude, place_id, cc, distance AS distance_km FROM ({nearest_sql(_VALID_POSITIONS)})
 """
 
+NEAREST_LOCALITY_TABLE_SQL = f"""
+SELECT latitude, longitude, place_id, cc, distance AS distance_km
+FROM ({nearest_sql(_VALID_POSITIONS, places="localities")})
+"""
+
 NEAREST_PLACE_PLANAR_TABLE_SQL = f"""
 SELECT latitude, longitude, place_id, cc, distance AS distance_deg FROM ({nearest_sql(_VALID_POSITIONS, "planar")})
 """

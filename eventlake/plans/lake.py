@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from eventlake import schemas
 from eventlake.functions.jsontext import single_line
 from eventlake.operators.flatten import flatten_lake
-from eventlake.operators.geocode import PlaceIndex
 from eventlake.operators.payloads import latest_success
 from eventlake.operators.revisions import TIE_BREAK_SQL, latest_revision_per_run
 from eventlake.operators.rollups import kpi_rollup, top_kpis
@@ -142,9 +141,9 @@ def run_lake_silver(spark: SparkSession, lines: DataFrame, root: str, runs: list
     return result
 
 
-def run_lake_gold(spark: SparkSession, root: str, index: PlaceIndex, runs: list[str]) -> WriteReport:
+def run_lake_gold(spark: SparkSession, root: str, places: DataFrame, runs: list[str]) -> WriteReport:
     """Enrich the stored silver runs and replace the same gold runs."""
-    gold = enrich_lake(read_layer(spark, root, "silver", runs), index)
+    gold = enrich_lake(read_layer(spark, root, "silver", runs), places)
     return replace_runs(gold, f"{root}/gold", runs=runs, cluster_by=["event_date"])
 
 
@@ -171,8 +170,7 @@ def run_lake_daily(spark: SparkSession, features: DataFrame, places: DataFrame,
     runs = runs if runs is not None else result.reports["bronze"].runs
     silver = lake_silver(features)
     result.reports["silver"] = replace_runs(silver, f"{root}/silver", runs=runs, cluster_by=["event_date"])
-    index = PlaceIndex(spark, places)
-    result.reports["gold"] = run_lake_gold(spark, root, index, runs)
+    result.reports["gold"] = run_lake_gold(spark, root, places, runs)
     result.reports["kpis"] = run_lake_kpis(spark, root, runs)
     result.top = top_kpis(read_kpis(spark, root, runs), 20, keys=("run_date", *schemas.KPI_KEYS))
     return result
@@ -226,8 +224,7 @@ def lake_gold_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _root(spark, "lake_gold")
     features = read_table(spark, tables_dir, "quake_features")
     silver = replace_runs(lake_silver(features), f"{root}/silver", cluster_by=["event_date"])
-    index = PlaceIndex(spark, read_table(spark, tables_dir, "places"))
-    gold = run_lake_gold(spark, root, index, silver.runs)
+    gold = run_lake_gold(spark, root, read_table(spark, tables_dir, "places"), silver.runs)
     return read_layer(spark, root, "gold", gold.runs)
 
 
@@ -248,8 +245,7 @@ def lake_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = write_text_runs(lines, f"{root}/bronze", "line", runs=runs)
     stored = read_text_lines(spark, f"{root}/bronze")
     silver = run_lake_silver(spark, _only(stored, runs), root, runs=runs, write_rejects=False)
-    index = PlaceIndex(spark, read_table(spark, tables_dir, "places"))
-    gold = run_lake_gold(spark, root, index, runs)
+    gold = run_lake_gold(spark, root, read_table(spark, tables_dir, "places"), runs)
     rows = [(r, bronze.per_run.get(r, 0), silver.reports["silver"].per_run.get(r, 0), gold.per_run.get(r, 0))
             for r in runs]
     schema = "run_date string, bronze_count long, silver_count long, gold_count long"

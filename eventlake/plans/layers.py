@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.functions.classes import sig_class
-from eventlake.functions.geometry import valid_position
 from eventlake.operators.flatten import UPDATED_MS, append_silver, flatten_lake, flatten_package
-from eventlake.operators.geocode import PlaceIndex
+from eventlake.operators.geocode import with_country_code
 from eventlake.operators.revisions import latest_revision_across_runs, latest_revision_per_run
 from eventlake.operators.validate import validate_lake
 from eventlake.sources.features import features_from_lines
@@ -40,12 +39,10 @@ def lake_latest_overall(features: DataFrame) -> DataFrame:
     return latest_revision_across_runs(lake_validated(features)).drop(UPDATED_MS)
 
 
-def enrich_lake(silver: DataFrame, index: PlaceIndex) -> DataFrame:
+def enrich_lake(silver: DataFrame, places: DataFrame) -> DataFrame:
     """Lake gold events: silver plus the nearest place's country code and the significance class."""
-    return silver.select(
-        *schemas.SILVER_LAKE_COLUMNS,
-        index.country_code("latitude", "longitude").alias("country_code"),
-        sig_class(F.col("sig")).alias("sig_class"),
+    return with_country_code(silver, places).select(
+        *schemas.SILVER_LAKE_COLUMNS, "country_code", sig_class(F.col("sig")).alias("sig_class")
     )
 
 
@@ -55,11 +52,11 @@ def package_silver_from_lines(lines: DataFrame, line_col: str = "feature", run_c
     return flatten_package(features.withColumnRenamed(run_col, "run_date"))
 
 
-def enrich_append(silver: DataFrame, index: PlaceIndex) -> DataFrame:
+def enrich_append(silver: DataFrame, places: DataFrame) -> DataFrame:
     """Oldest-profile gold: country code (null when a coordinate is out of range) and class."""
-    cc = F.when(valid_position("latitude", "longitude"), index.country_code("latitude", "longitude"))
-    return silver.select(*schemas.SILVER_APPEND_COLUMNS, cc.alias("country_code"),
-                         sig_class(F.col("sig")).alias("sig_class"))
+    return with_country_code(silver, places).select(
+        *schemas.SILVER_APPEND_COLUMNS, "country_code", sig_class(F.col("sig")).alias("sig_class")
+    )
 
 
 def append_silver_from_text(items: DataFrame, text_col: str = "feature") -> DataFrame:

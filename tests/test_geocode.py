@@ -28,10 +28,10 @@ def places(spark):
 
 
 def _codes(spark, places, points, metric="great_circle"):
-    index = geocode.PlaceIndex(spark, places)
+    """(place_id, cc) for each point in turn; None for one that is not looked up."""
     df = spark.createDataFrame(points, "latitude double, longitude double")
-    m = index.nearest("latitude", "longitude", metric)
-    return [(r.place_id, r.cc) for r in df.select(m.alias("m")).select("m.*").collect()]
+    found = {(r.latitude, r.longitude): (r.place_id, r.cc) for r in geocode.nearest_places(df, places, metric).collect()}
+    return [found.get(point) for point in points]
 
 
 def test_paris_point_is_in_france(spark, places):
@@ -42,13 +42,13 @@ def test_edges(spark, places):
     points = [(None, 2.0), (0.0, -179.95), (0.0, 179.95), (90.0, -170.0), (-30.0, 30.0), (-61.0, -61.0),
               (91.0, 0.0), (0.0, 181.5)]
     got = _codes(spark, places, points)
-    assert got[0] == (None, None)
+    assert got[0] is None
     assert got[1][0] == 10 or got[1][0] == 11  # both sides of 180 are searched
     assert got[2][0] == 10
     assert got[3] == (20, "QN")               # at the pole longitude does not matter
     assert got[4] == (29, "QS")               # twins: the smaller place_id
     assert got[5] == (40, None)               # a place without a code still matches
-    assert got[6] == (None, None) and got[7] == (None, None)
+    assert got[6] is None and got[7] is None
 
 
 def test_wrap_across_180(spark, places):
@@ -63,31 +63,34 @@ def test_planar_has_no_wrap(spark, places):
     assert _codes(spark, places, [(0.0, -179.95)], "planar")[0][0] == 11
 
 
-def _brute(lat, lon, g, metric):
+def _brute(lat, lon, places, metric):
     if metric == "great_circle":
-        h = geocode.haversine_term(lat, lon, g["lat"], g["lon"])
-        key = np.floor(h * 1e12 + 0.5)
+        key = np.floor(geocode.haversine_term(lat, lon, places["lat"], places["lon"]) * 1e12 + 0.5)
     else:
-        key = np.sqrt((lat - g["lat"]) ** 2 + (lon - g["lon"]) ** 2)
-    order = np.lexsort((g["place_id"], key))
-    return g["place_id"][order[0]]
+        key = np.sqrt((lat - places["lat"]) ** 2 + (lon - places["lon"]) ** 2)
+    return places["place_id"].to_numpy()[np.lexsort((places["place_id"], key))[0]]
 
 
 @pytest.mark.parametrize("metric", ["great_circle", "planar"])
-def test_search_equals_brute_force(metric):
+def test_search_over_many_blocks_equals_brute_force(spark, monkeypatch, metric):
+    monkeypatch.setattr(geocode, "BLOCK_PLACES", 100)
+    monkeypatch.setattr(geocode, "TASK_POSITIONS", 200)
     rng = np.random.default_rng(7)
-    pl = pd.DataFrame({"place_id": np.arange(500, dtype=np.int64), "cc": "QX",
-                       "lat": rng.uniform(-90, 90, 500).round(1), "lon": rng.uniform(-180, 180, 500).round(1)})
-    g = geocode.gazetteer_arrays(pl)
-    lat = np.concatenate([rng.uniform(-90, 90, 3000), pl["lat"].to_numpy()[:50], [90.0, -90.0]])
-    lon = np.concatenate([rng.uniform(-180, 180, 3000), pl["lon"].to_numpy()[:50], [0.0, 180.0]])
-    search = geocode.search_great_circle if metric == "great_circle" else geocode.search_planar
-    idx, _ = search(lat, lon, g)
-    got = g["place_id"][idx]
-    want = np.array([_brute(a, b, g, metric) for a, b in zip(lat, lon)])
-    assert (got == want).all()
-
-
-def test_gazetteer_bound_is_checked(spark, places):
-    with pytest.raises(geocode.GazetteerTooLarge):
-        geocode.load_gazetteer(places, max_places=3)
+    spread, crowd = rng.uniform(-1, 1, (1500, 2)) * [90, 180], rng.normal([40, 179.99], 0.01, (500, 2)).clip(-180, 180)
+    edges = np.array([[90, 0], [90, 50], [-90, 180], [0, 180], [0, -180], [40, -180]], dtype=float)
+    at = np.concatenate([spread.round(1), crowd.round(3), edges, crowd[:50].round(3)])
+    places = pd.DataFrame({"place_id": rng.permutation(len(at)), "cc": "QX", "lat": at[:, 0], "lon": at[:, 1]})
+    asked = np.concatenate([rng.uniform(-1, 1, (800, 2)) * [90, 180], rng.normal([40, 179.9], 0.1, (800, 2)).clip(-180, 180),
+                            at[:100], edges])
+    got = geocode.nearest_places(spark.createDataFrame(pd.DataFrame(asked, columns=["latitude", "longitude"])),
+                                 spark.createDataFrame(places), metric).collect()
+    assert len(got) == len(np.unique(asked, axis=0))
+    assert [r.place_id for r in got] == [_brute(r.latitude, r.longitude, places, metric) for r in got]
+
+
+def test_country_code_keeps_every_row(spark, places):
+    rows = spark.createDataFrame([(1, 48.8, 2.3), (2, 48.8, 2.3), (3, None, 2.3), (4, 95.0, 2.3), (5, -61.0, -61.0)],
+                                 "id int, latitude double, longitude double")
+    got = {r.id: r.country_code for r in geocode.with_country_code(rows, places).collect()}
+    assert got == {1: "FR", 2: "FR", 3: None, 4: None, 5: None}
+    assert {r.country_code for r in geocode.with_country_code(rows, places.limit(0)).collect()} == {None}

@@ -32,6 +32,7 @@ CASES = [
     (columns.magnitude_readings, columns.MAGNITUDE_READINGS_SQL),
     (columns.significance_readings, columns.SIGNIFICANCE_READINGS_SQL),
     (gold.nearest_place_table, gold.NEAREST_PLACE_TABLE_SQL),
+    (gold.nearest_locality_table, gold.NEAREST_LOCALITY_TABLE_SQL),
     (gold.nearest_place_planar_table, gold.NEAREST_PLACE_PLANAR_TABLE_SQL),
     (gold.event_country_codes, gold.EVENT_COUNTRY_CODES_SQL),
     (gold.daily_magnitudes, gold.DAILY_MAGNITUDES_SQL),
