@@ -20,6 +20,8 @@ from eventlake.functions.times import (
 
 # Hidden column carrying the raw revision milliseconds through deduplication.
 UPDATED_MS = "_updated_ms"
+# An entry's place in its response, carried along where the input has it: the later of tied revisions wins.
+ENTRY = "feature_index"
 
 
 def _coords() -> Column:
@@ -40,7 +42,8 @@ def flatten_lake(features: DataFrame, run_date=None, keep_updated_ms: bool = Fal
     """Lake silver columns: typed, renamed, times truncated to whole seconds, ``run_date`` as text.
 
     ``run_date`` overrides the row's own run date. ``keep_updated_ms`` keeps the raw revision
-    milliseconds (``_updated_ms``) for tie-breaking between revisions within one second.
+    milliseconds (``_updated_ms``) for tie-breaking between revisions within one second, and the place in
+    the response (``feature_index``) if there is one.
     """
     time_ms = _prop("time")
     cols = [
@@ -60,6 +63,7 @@ def flatten_lake(features: DataFrame, run_date=None, keep_updated_ms: bool = Fal
     ]
     if keep_updated_ms:
         cols.append(_prop("updated").cast("long").alias(UPDATED_MS))
+        cols += [ENTRY] if ENTRY in features.columns else []
     return features.select(*cols)
 
 

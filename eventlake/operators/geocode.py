@@ -34,9 +34,9 @@ MOST_BLOCKS = 4_096
 SAMPLE_STEP = 16
 SAMPLE_PLACES = 65_536
 #: Positions that one task searches a block for.
-TASK_POSITIONS = 16_384
+TASK_POSITIONS = 8_192
 #: Places in a leaf, and pairs of a position and a leaf looked at together.
-LEAF = 64
+LEAF = 32
 LEAF_PAIRS = 1 << 16
 #: Squared distances this close may still tie. Equal 12-decimal haversine terms differ by up to 4e-12 here.
 TOLERANCE = {"great_circle": 8e-12, "planar": 1e-9}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.flatten import UPDATED_MS
+from eventlake.operators.flatten import ENTRY, UPDATED_MS
 
 _TIE_BREAK = ["event_ts", "mag", "sig", "latitude", "longitude", "elevation_km", "title",
               "place_description", "mag_type"]
@@ -23,6 +23,8 @@ def _order(df: DataFrame, include_run: bool):
     order = [F.col(UPDATED_MS).desc_nulls_last()]
     if include_run:
         order.append(F.col("run_date").desc_nulls_last())
+    if ENTRY in df.columns:
+        order.append(F.col(ENTRY).desc())
     # Remaining ties are exact copies as far as the rules go; ordering on the other columns only
     # makes the pick repeatable.
     order += [F.col(c).desc_nulls_last() for c in _TIE_BREAK if c in df.columns]

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from eventlake import schemas
 from eventlake.functions.jsontext import single_line
-from eventlake.operators.flatten import flatten_lake
+from eventlake.operators.flatten import ENTRY, flatten_lake
 from eventlake.operators.payloads import latest_success
 from eventlake.operators.revisions import TIE_BREAK_SQL, latest_revision_per_run
 from eventlake.operators.rollups import kpi_rollup, top_kpis
@@ -125,7 +125,7 @@ def run_lake_silver(spark: SparkSession, lines: DataFrame, root: str, runs: list
     """
     result = LakeRun(root)
     runs = runs if runs is not None else distinct_runs(lines)
-    features = features_from_lines(lines, "line", keep=["run_date"])
+    features = features_from_lines(lines, "line", keep=[c for c in ("run_date", ENTRY) if c in lines.columns])
     flat = flatten_lake(features, keep_updated_ms=True).withColumn("reason", rejection_reason())
     if write_rejects:
         flat = flat.persist(StorageLevel.MEMORY_AND_DISK)

@@ -37,7 +37,7 @@ def duck():
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ["quake_features", "feature_lines", "feed_payloads", "served_events", "fetch_requests", "places",
-                 "localities"]:
+                 "localities", "feed_answers"]:
         path = os.path.join(tables_dir(), f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

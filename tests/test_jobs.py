@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import epoch_ms_to_seconds, epoch_ms_to_timestamp
-from eventlake.plans import event_table, lake
+from eventlake.plans import append, event_table, feed_run, lake
 from eventlake.plans.layers import lake_validated
 from eventlake.sources.features import features_from_lines
 
@@ -61,3 +61,51 @@ def test_absurd_times_are_null(spark):
     assert [tuple(r) for r in got] == [(None, None), (None, None), (T0 / 1000 + 0.001, T0 / 1000), (None, None)]
     silver = lake.lake_silver_from_lines(lines(spark, [("2024-01-01", line("a", T0, time=10**17)), ("2024-01-01", line("b", 10**17))]))
     assert [(r.event_id, r.updated_ts) for r in silver.collect()] == [("b", None)]
+
+
+PLACES = [(1, "Near", "QA", 10.0, 20.0), (2, "Far", "QB", -10.0, 20.0)]
+PLACE_SCHEMA = "place_id long, name string, cc string, lat double, lon double"
+
+
+def body(*features):
+    """A made-up response."""
+    return '{"type": "FeatureCollection", "features": [' + ", ".join(features) + "]}"
+
+
+def test_requests_to_gold(spark, folder):
+    day = "2024-01-0{}".format
+    requests = spark.createDataFrame([
+        (1, day(1), day(1), None, [(503, "busy"), (None, None), (200, body(line("a", T0), line("a", T0, 2.0)))]),
+        (2, day(2), day(1), None, [(200, body(line("b", T0)))]),             # replaces the first load of this day
+        (3, day(3), day(1), None, [(200, "[]")]),                            # a failure changes nothing
+        (4, day(1), day(2), None, [(500, "")] * 6 + [(200, body(line("c", T0)))]),  # one failure too many
+        (5, day(1), day(3), None, [(500, "")] * 5 + [(200, body(line("d", T0), line("d", T0, 2.0)))]),
+        (6, day(1), day(4), "big", [(200, body(line("e", T0)))]),            # rejected
+        (7, day(1), day(5), None, None),
+    ], "request_id long, made string, start string, min_magnitude string, answers array<struct<status int, body string>>")
+    requests = requests.select(
+        "request_id", F.col("made").cast("timestamp").alias("requested_at"), F.lit("lake").alias("profile"),
+        F.lit("2024-02-01").cast("date").alias("today"), F.col("start").cast("date").alias("start_date"),
+        F.date_add(F.col("start").cast("date"), 1).alias("end_date"), F.lit(1).alias("lookback_days"), "min_magnitude", "answers")
+    run = feed_run.run_feed_to_gold(spark, requests, spark.createDataFrame(PLACES, PLACE_SCHEMA), folder, "feed", recorded="answers")
+    gold = lake.read_layer(spark, folder, "gold").collect()
+    assert {(r.run_date, r.event_id, r.mag, r.country_code, r.sig_class) for r in gold} == {
+        ("2024-01-01", "b", 1.0, "QA", "Low"), ("2024-01-03", "d", 2.0, "QA", "Low")}
+    assert run.counts("gold") == {"2024-01-01": 1, "2024-01-03": 1}
+    assert sorted(r.request_id for r in spark.read.parquet(f"{folder}/refused").collect()) == [3, 4, 6, 7]
+    kpis = lake.read_kpis(spark, folder, ["2024-01-03"]).collect()
+    assert [(r.country_code, r.event_count, r.max_mag) for r in kpis] == [("QA", 1, 2.0)]
+
+
+def test_append_job_stores_good_runs_then_raises(spark, folder):
+    payloads = spark.createDataFrame([
+        (1, "2024-01-01", 200, body(line("a", T0 + DAY, time=T0 + DAY), "null", '"text"')), (2, "2024-01-02", 500, "down"),
+        (3, "2024-01-03", 200, body()),
+    ], "payload_id long, day string, status int, body string").select(
+        "payload_id", F.col("day").cast("date").alias("window_start"), F.col("day").cast("timestamp").alias("fetched_at"), "status", "body")
+    with pytest.raises(append.FetchFailed, match="1 fetch"):
+        append.run_append_daily(spark, payloads, spark.createDataFrame(PLACES, PLACE_SCHEMA), folder, "2024-01-01")
+    stored = spark.read.text(f"{folder}/bronze", wholetext=True).collect()
+    assert [[f if isinstance(f, str) or f is None else f["id"] for f in json.loads(r.value)] for r in stored] == [["a", None, "text"]]
+    gold = spark.read.parquet(f"{folder}/gold").collect()
+    assert [(r.id, r.country_code, r.sig_class) for r in gold] == [("a", "QA", "Low")]

@@ -18,11 +18,10 @@ def test_silver_parses_each_line_once_and_limits_before_the_shuffle(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_geocoding_is_a_vectorised_projection_without_a_join(spark):
+def test_geocoding_joins_on_equal_keys(spark):
     plan = _plan(gold.event_country_codes(spark, tables_dir()))
-    assert "ArrowEvalPython" in plan
-    assert "BatchEvalPython" not in plan
-    assert "Join" not in plan and "Exchange" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan
+    assert "BatchEvalPython" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_run_read_lists_only_the_run(spark):

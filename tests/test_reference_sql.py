@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, tables_dir
-from eventlake.plans import columns, event_table, fetch, gold, lake, package, serving, silver, streams
+from eventlake.plans import columns, event_table, feed_run, fetch, gold, lake, package, serving, silver, streams
 
 CASES = [
     (silver.lake_flat, silver.LAKE_FLAT_SQL),
@@ -41,6 +41,7 @@ CASES = [
     (gold.gold_class_counts, gold.GOLD_CLASS_COUNTS_SQL),
     (serving.served_class_counts, serving.SERVED_CLASS_COUNTS_SQL),
     (fetch.fetch_plan, fetch.FETCH_PLAN_SQL),
+    (feed_run.recorded_feed_gold, feed_run.RECORDED_FEED_GOLD_SQL),
     (package.package_windows, package.PACKAGE_WINDOWS_SQL),
     (lake.lake_silver_runs, lake.LAKE_SILVER_RUNS_SQL),
     (lake.lake_layer_counts, lake.LAKE_LAYER_COUNTS_SQL),
