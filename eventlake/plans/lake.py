@@ -29,10 +29,10 @@ from eventlake.operators.payloads import latest_success
 from eventlake.operators.revisions import TIE_BREAK_SQL, latest_revision_per_run
 from eventlake.operators.rollups import kpi_rollup, top_kpis
 from eventlake.operators.validate import rejection_reason
-from eventlake.operators.windows import fetch_slices
+from eventlake.operators.windows import fetch_slices, rejected_requests
 from eventlake.plans.layers import enrich_lake, lake_silver, lake_silver_from_lines
 from eventlake.session import fresh_folder, use_utc
-from eventlake.sinks.writers import WriteReport, replace_runs, write_csv_runs, write_text_runs
+from eventlake.sinks.writers import WriteReport, append_rows, replace_runs, write_csv_runs, write_text_runs
 from eventlake.sources.features import explode_features, features_from_lines
 from eventlake.sources.files import read_csv, read_runs, read_text_lines
 from eventlake.tables import read_table
@@ -176,6 +176,24 @@ def run_lake_daily(spark: SparkSession, features: DataFrame, places: DataFrame,
     return result
 
 
+def run_lake_backfill(spark: SparkSession, requests: DataFrame, payloads: DataFrame, root: str,
+                      places: DataFrame | None = None) -> LakeRun:
+    """Load every day that the lake requests ask for from its own response: archive, bronze and silver, with
+    ``places`` also gold and KPIs. Each day is one run, replaced as a whole, so days may be loaded together, one by
+    one or again. Days without a response load nothing. Rejected requests are listed under ``<root>/refused``."""
+    requests = requests.where(F.col("profile") == "lake")
+    append_rows(rejected_requests(requests), f"{root}/refused")
+    days = fetch_slices(requests).select(F.col("slice_start").alias("window_start"), F.col("slice_end").alias("window_end")).distinct()
+    result = run_lake_bronze(spark, payloads.join(days, ["window_start", "window_end"], "left_semi"), root)
+    runs = result.reports["archive"].runs
+    if runs:
+        result.reports |= run_lake_silver(spark, bronze_entries(spark, root, runs), root, runs).reports
+    if runs and places is not None:
+        result.reports["gold"] = run_lake_gold(spark, root, places, runs)
+        result.reports["kpis"] = run_lake_kpis(spark, root, runs)
+    return result
+
+
 # ---------------------------------------------------------------------------------------------
 # Views over a table folder.
 
@@ -209,16 +227,6 @@ def lake_silver_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, root, "silver", run.reports["silver"].runs)
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the bronze feature lines that validation dropped, as written beside silver."""
-    root = _root(spark, "lake_rejects")
-    run = run_lake_silver(spark, read_table(spark, tables_dir, "feature_lines"), root)
-    schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("latitude", T.DoubleType()),
-                           T.StructField("longitude", T.DoubleType()), T.StructField("event_ts", T.TimestampType()),
-                           T.StructField("reason", T.StringType()), T.StructField("run_date", T.DateType())])
-    return _only(spark.read.schema(schema).parquet(f"{root}/silver_rejects"), run.reports["silver_rejects"].runs)
-
-
 def lake_gold_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold events of every run of the nested features: silver stored, enriched, stored, read back."""
     root = _root(spark, "lake_gold")
@@ -261,20 +269,10 @@ def silver_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve the lake requests into one-day runs, load each run from its recorded response and
-    return the silver rows of every run."""
+    """Silver of every one-day run that the lake requests ask for, loaded from the recorded responses."""
     root = _root(spark, "lake_backfill")
-    requests = read_table(spark, tables_dir, "fetch_requests").where(F.col("profile") == "lake")
-    slices = fetch_slices(requests).select("slice_start", "slice_end").distinct()
-    payloads = read_table(spark, tables_dir, "feed_payloads")
-    winners = latest_success(payloads, {"window_start": F.col("window_start"), "window_end": F.col("window_end")})
-    runs = winners.join(
-        slices, (winners.window_start == slices.slice_start) & (winners.window_end == slices.slice_end), "inner"
-    ).select(F.col("slice_start").alias("run_date"), "body")
-    entries = explode_features(runs, keep=["run_date"])
-    silver = lake_silver_from_lines(entries, line_col="feature")
-    report = replace_runs(silver, f"{root}/silver", runs=distinct_runs(runs), cluster_by=["event_date"])
-    return read_layer(spark, root, "silver", report.runs)
+    run = run_lake_backfill(spark, read_table(spark, tables_dir, "fetch_requests"), read_table(spark, tables_dir, "feed_payloads"), root)
+    return read_layer(spark, root, "silver", run.reports["archive"].runs)
 
 
 # ---------------------------------------------------------------------------------------------

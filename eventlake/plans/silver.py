@@ -16,7 +16,9 @@ from eventlake.operators.validate import (
     valid_coordinates,
 )
 from eventlake.plans.layers import lake_latest_overall, lake_validated
-from eventlake.session import use_utc
+from eventlake.session import fresh_folder, use_utc
+from eventlake.sinks.writers import replace_runs
+from eventlake.sources.files import read_runs
 from eventlake.tables import read_table
 
 # Defaults of the parameterised views; every one can be passed explicitly.
@@ -98,11 +100,13 @@ def latest_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features the lake rules drop, with the first rule each one fails."""
-    rejected = rejected_rows(flatten_lake(_features(spark, tables_dir)))
-    return rejected.select(
+    """Features the lake rules drop, with the first rule each one fails, stored per run and read back."""
+    rejected = rejected_rows(flatten_lake(_features(spark, tables_dir))).select(
         F.col("run_date").cast("date").alias("run_date"), "event_id", "latitude", "longitude", "event_ts", "reason"
     )
+    layer = f"{fresh_folder(spark, 'lake_rejects')}/silver_rejects"
+    stored = replace_runs(rejected, layer)
+    return read_runs(spark, layer, stored.runs, schema=rejected.schema).select(rejected.columns)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PREVIEW_ROWS) -> DataFrame:

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines with a declared schema (no inference pass); splittable, so parallel within files."""
-    return spark.read.schema(schema).json(path)
-
-
 def read_text_lines(spark: SparkSession, path: str, run_col: str = "run_date") -> DataFrame:
     """Text lines of a run-partitioned folder, ``(run_col date, line string)``."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(run_col, T.DateType())])

@@ -109,3 +109,26 @@ def test_append_job_stores_good_runs_then_raises(spark, folder):
     assert [[f if isinstance(f, str) or f is None else f["id"] for f in json.loads(r.value)] for r in stored] == [["a", None, "text"]]
     gold = spark.read.parquet(f"{folder}/gold").collect()
     assert [(r.id, r.country_code, r.sig_class) for r in gold] == [("a", "QA", "Low")]
+
+
+def test_backfill_equals_days_loaded_one_by_one(spark, folder):
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    payloads = spark.createDataFrame(
+        [(i, day, 1, body(line(f"e{i}", T0), line("shared", T0 + i))) for i, day in enumerate(days)]
+        + [(9, days[0], 2, body(line("two days", T0)))],  # answers no single day
+        "payload_id long, day string, length int, body string").selectExpr(
+        "payload_id", "date(day) window_start", "date_add(date(day), length) window_end", "timestamp(day) fetched_at", "200 status", "body")
+
+    def requests(*windows):
+        return spark.createDataFrame([(i, *w) for i, w in enumerate(windows)], "request_id long, a string, b string").selectExpr(
+            "request_id", "'lake' profile", "date'2024-02-01' today", "date(a) start_date", "date(b) end_date", "1 lookback_days",
+            "cast(null as string) min_magnitude")
+
+    def silver(root):
+        return sorted((r.run_date, r.event_id) for r in lake.read_layer(spark, root, "silver").collect())
+
+    lake.run_lake_backfill(spark, requests(("2024-01-01", "2024-01-04"), ("2024-01-03", "2024-01-01")), payloads, f"{folder}/whole")
+    for start, end in (("2024-01-03", "2024-01-04"), ("2024-01-01", "2024-01-02"), ("2024-01-01", "2024-01-03")):
+        lake.run_lake_backfill(spark, requests((start, end)), payloads, f"{folder}/days")
+    assert silver(f"{folder}/whole") == silver(f"{folder}/days") == sorted((d, e) for i, d in enumerate(days) for e in (f"e{i}", "shared"))
+    assert [r.request_id for r in spark.read.parquet(f"{folder}/whole/refused").collect()] == [1]
