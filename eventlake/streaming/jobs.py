@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake import schemas
 from eventlake.functions.jsontext import single_line
-from eventlake.operators.payloads import successful
+from eventlake.operators.payloads import fetch_order, latest_success
 from eventlake.plans.event_table import merge_events, read_event_table
 from eventlake.plans.layers import lake_validated
 from eventlake.sinks.writers import replace_runs
@@ -129,18 +129,24 @@ def archive_latest_payloads(spark: SparkSession, paths: StreamPaths, schema: T.S
                             wait: bool = True) -> StreamingQuery:
     """Keep, per run date (``window_start``), the latest successful response: latest ``fetched_at``,
     then larger ``payload_id``, whatever batch it arrived in. Failed fetches never replace an entry.
-    Only run dates changed by a batch are rewritten."""
+    Only run dates changed by a batch are rewritten.
+
+    The stream keeps no bodies in its state. A narrow table beside the sink says which response each run date
+    holds; it is written after the response, so a batch that is repeated after a stop ends the same.
+    """
     payloads = _source(spark, paths.source, schema, max_files)
-    latest = payloads.where(successful()).groupBy(F.col("window_start").alias("run_date")).agg(
-        F.max_by(single_line("body"), F.struct("fetched_at", "payload_id")).alias("payload")
-    )
+    held, held_schema = f"{paths.sink}_held", "run_date date, fetched_at timestamp, payload_id long"
+    spark.createDataFrame([], held_schema).write.mode("append").parquet(held)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_runs(batch.select(F.col("payload").alias("value"), "run_date"), paths.sink, fmt="text",
-                     layout="one_file")
+        now_held = batch.sparkSession.read.schema(held_schema).parquet(held).groupBy("run_date").agg(F.max(fetch_order()).alias("held"))
+        newest = latest_success(batch, {"run_date": F.col("window_start")}).join(now_held, "run_date", "left")
+        newer = newest.where(F.col("held").isNull() | (fetch_order() >= F.col("held")))
+        replace_runs(newer.select(single_line("body").alias("value"), "run_date"), paths.sink, fmt="text", layout="one_file")
+        newer.select("run_date", "fetched_at", "payload_id").coalesce(1).write.mode("append").parquet(held)
 
     query = (
-        latest.writeStream.outputMode("update").foreachBatch(publish)
+        payloads.writeStream.foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()

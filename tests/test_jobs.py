@@ -11,6 +11,7 @@ from eventlake.functions.times import epoch_ms_to_seconds, epoch_ms_to_timestamp
 from eventlake.plans import append, event_table, feed_run, lake
 from eventlake.plans.layers import lake_validated
 from eventlake.sources.features import features_from_lines
+from eventlake.streaming.jobs import StreamPaths, archive_latest_payloads, read_archive_sink
 
 DAY = 86_400_000
 T0 = 1_704_067_200_000  # 2024-01-01
@@ -132,3 +133,19 @@ def test_backfill_equals_days_loaded_one_by_one(spark, folder):
         lake.run_lake_backfill(spark, requests((start, end)), payloads, f"{folder}/days")
     assert silver(f"{folder}/whole") == silver(f"{folder}/days") == sorted((d, e) for i, d in enumerate(days) for e in (f"e{i}", "shared"))
     assert [r.request_id for r in spark.read.parquet(f"{folder}/whole/refused").collect()] == [1]
+
+
+def test_streamed_archive_keeps_the_latest_response_over_batches(spark, folder):
+    paths = StreamPaths(f"{folder}/source", f"{folder}/archive", f"{folder}/progress")
+    batches = [
+        [(1, "2024-01-01", 5, 200, '{"n": 1}'), (2, "2024-01-02", 5, 200, '{"n": 2}')],
+        [(3, "2024-01-01", 4, 200, '{"n": 3}'), (4, "2024-01-02", 6, 500, "down"), (5, "2024-01-03", 1, 200, '{"n": 5}')],  # late, failed, new
+        [(6, "2024-01-02", 5, 200, '{"n": 6}')],  # as late as the one held, with a larger id
+    ]
+    for rows in batches:
+        made = spark.createDataFrame(rows, "payload_id long, day string, hour int, status int, body string").selectExpr(
+            "payload_id", "date(day) window_start", "timestamp_seconds(hour * 3600) fetched_at", "status", "body")
+        made.coalesce(1).write.mode("append").parquet(paths.source)
+        archive_latest_payloads(spark, paths, made.schema, max_files=1)
+    got = {str(r.run_date): json.loads(r.payload)["n"] for r in read_archive_sink(spark, paths.sink).collect()}
+    assert got == {"2024-01-01": 1, "2024-01-02": 6, "2024-01-03": 5}
