@@ -6,63 +6,76 @@ DataFrame functions only: no Python code runs in the tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: A fingerprint has a place for each of 2**SLOT_BITS groups of k-mers, and TUPLE of the group's k-mers make its hash.
-SLOT_BITS, TUPLE, WORDS = 6, 2, 3
-#: A word's place takes 24 bits, so places repeat after 16 million words.
-PLACE_BITS = 24
-HASH_BITS = 63 - SLOT_BITS - PLACE_BITS
+SLOT_BITS, TUPLE, CHARACTERS = 6, 2, 5
+#: Hash and place share one long. A place takes 28 bits, more than the longest text that can be encoded here needs.
+PLACE_BITS = 28
+HASH_BITS = 64 - SLOT_BITS - PLACE_BITS
 _PLACE, _HASH = (1 << PLACE_BITS) - 1, (1 << HASH_BITS) - 1
-_MIXED = (1 << SLOT_BITS + HASH_BITS) - 1
-_TOP = 63 - SLOT_BITS
+_TOP = 64 - SLOT_BITS
 
 
 def _low(value: Column, mask: int) -> Column:
     return value.bitwiseAND(F.lit(mask))
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body's functions read it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def with_order_minhash(frame: DataFrame, text_column: str, name: str) -> DataFrame:
     """``frame`` with the array column ``name``: the text's fingerprint, one number for each filled slot.
 
-    k-mers are runs of three words (all words, in a shorter text), and each carries the number of its
-    earlier occurrences. Every k-mer falls into a slot; of each slot the two with the smallest hashes
-    are kept, put back in text order and hashed together. Numbers hold hash and place in one long, so
-    that sorting them needs no comparison function. Null counts as empty; equal texts get equal
-    fingerprints.
+    k-mers are runs of five characters (all characters, in a shorter text), so texts without spaces
+    are compared like any other. Each carries the number of its earlier occurrences. Every k-mer falls
+    into a slot; of each slot the two with the smallest hashes are kept, put back in text order and
+    hashed together. Numbers hold hash and place in one long, so that sorting them needs no comparison
+    function. Null counts as empty; equal texts get equal fingerprints.
     """
-    words, sorted_, runs, chosen = (f"{name} {part}" for part in ("words", "sorted", "runs", "chosen"))
+    points, sorted_, repeated, chosen = (f"{name} {part}" for part in ("points", "sorted", "repeated", "chosen"))
     col = lambda c: F.col(f"`{c}`")
-    at = lambda array, i: F.get(col(array), i)
-    frame = frame.withColumn(words, F.split(F.coalesce(F.col(text_column), F.lit("")), r"\s+"))
-    kmer = lambda i: F.xxhash64(*[at(words, i + j) for j in range(WORDS)])
-    frame = frame.withColumn(sorted_, F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(col(words)) - WORDS, F.lit(0))),
-        lambda i: F.shiftleft(_low(kmer(i), _MIXED), PLACE_BITS).bitwiseOR(_low(i.cast("long"), _PLACE)))))
-    hash_of = lambda i: F.shiftright(at(sorted_, i), PLACE_BITS)
-    frame = frame.withColumn(runs, F.filter(F.sequence(F.lit(0), F.size(col(sorted_)) - 1),
-                                            lambda i: (i == 0) | (hash_of(i) != hash_of(i - 1))))
-
-    def numbered(first: Column, place: Column) -> Column:
-        last = F.coalesce(at(runs, place + 1), F.size(col(sorted_))) - 1
-        return F.transform(F.sequence(first, last), lambda i: F.shiftleft(_low(F.xxhash64(hash_of(i), i - first), _MIXED), PLACE_BITS)
-                           .bitwiseOR(_low(at(sorted_, i), _PLACE)))
-
-    frame = frame.withColumn(chosen, F.sort_array(F.flatten(F.transform(col(runs), numbered))))
-    slot = lambda packed: F.shiftright(packed, _TOP)
-    smallest = F.filter(col(chosen), lambda x, i: (i < TUPLE) | (slot(at(chosen, i - TUPLE)) != slot(x)))
+    hash_of = lambda packed: F.shiftright(packed, PLACE_BITS)
+    pack = lambda hashed, place: F.shiftleft(hashed, PLACE_BITS).bitwiseOR(place)
+    # Whether the number i of an array, x, differs from an earlier one in the bits from ``bit`` up; null if there is none.
+    differs = lambda array, x, i, bit, back=1: F.shiftrightunsigned(x.bitwiseXOR(F.get(array, i - back)), bit) != 0
+
+    # Four bytes a character, so that each k-mer is cut out by its place.
+    frame = frame.withColumn(points, F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-32"))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(col(points)) - 4 * CHARACTERS, F.lit(0)) + 1, F.lit(4))
+    frame = frame.withColumn(sorted_, F.sort_array(_with(col(points), lambda p: F.transform(
+        starts, lambda start, i: pack(F.xxhash64(F.substr(p, start, F.lit(4 * CHARACTERS))), i)))))
+    frame = frame.withColumn(repeated, _with(col(sorted_), lambda a: F.filter(a, lambda x, i: ~differs(a, x, i, PLACE_BITS))))
+
+    # First occurrences keep their hash; later ones get one from it and their number.
+    firsts = _with(col(repeated), lambda r: F.filter(
+        F.transform(r, lambda x, i: F.when(~differs(r, x, i, PLACE_BITS), -1).otherwise(i)), lambda i: i >= 0))
+    numbers = _with(F.concat(firsts, F.array(F.size(col(repeated)))), lambda f: F.flatten(F.transform(
+        f, lambda first, k: F.sequence(F.lit(1), F.greatest(F.get(f, k + 1) - first, F.lit(1))))))
+    later = _with(numbers, lambda n: F.transform(
+        col(repeated), lambda x, i: pack(F.xxhash64(hash_of(x), F.get(n, i)), _low(x, _PLACE))))
+    frame = frame.withColumn(chosen, F.sort_array(F.concat(F.array_except(col(sorted_), col(repeated)), later)))
+
+    smallest = _with(col(chosen), lambda a: F.filter(a, lambda x, i: F.coalesce(differs(a, x, i, _TOP, TUPLE), F.lit(True))))
+    slot = lambda packed: F.shiftrightunsigned(packed, _TOP)
     in_order = F.sort_array(F.transform(smallest, lambda x: F.shiftleft(slot(x), _TOP)
                                         .bitwiseOR(F.shiftleft(_low(x, _PLACE), HASH_BITS))
-                                        .bitwiseOR(_low(F.shiftright(x, PLACE_BITS), _HASH))))
-    frame = frame.withColumn(runs, in_order)
-    starts = F.filter(F.sequence(F.lit(0), F.size(col(runs)) - 1), lambda i: (i == 0) | (slot(at(runs, i)) != slot(at(runs, i - 1))))
-    member = lambda i, j: F.when(slot(at(runs, i + j)) == slot(at(runs, i)), _low(at(runs, i + j), _HASH))
-    signature = F.transform(starts, lambda i: F.shiftleft(slot(at(runs, i)), 26)
-                            .bitwiseOR(_low(F.xxhash64(*[member(i, j) for j in range(TUPLE)]), (1 << 26) - 1)))
-    return frame.withColumn(name, signature).drop(words, sorted_, runs, chosen)
+                                        .bitwiseOR(_low(hash_of(x), _HASH))))
+    frame = frame.withColumn(repeated, in_order)
+
+    def signature(a: Column) -> Column:
+        member = lambda i, j: F.when(slot(F.get(a, i + j)) == slot(F.get(a, i)), _low(F.get(a, i + j), _HASH))
+        first = F.filter(F.sequence(F.lit(0), F.size(a) - 1), lambda i: F.coalesce(differs(a, F.get(a, i), i, _TOP), F.lit(True)))
+        return F.transform(first, lambda i: F.shiftleft(slot(F.get(a, i)), 26)
+                           .bitwiseOR(_low(F.xxhash64(*[member(i, j) for j in range(TUPLE)]), (1 << 26) - 1)))
+
+    return frame.withColumn(name, _with(col(repeated), signature)).drop(points, sorted_, repeated, chosen)
 
 
 def likeness(a: Column, b: Column) -> Column:
