@@ -174,13 +174,19 @@ def training_stretches(texts: list[str]) -> list[tuple[str, set[tuple[str, int,
     return single + pairs
 
 
+def mixed_sample(stretches: list, most: int) -> list:
+    """At most ``most`` of the stretches, drawn evenly (and repeatably) so that single ones and pairs keep their shares."""
+    drawn = np.random.default_rng(7).permutation(len(stretches))[:most]
+    return [stretches[i] for i in sorted(drawn)]
+
+
 def train(documents: DataFrame, most_texts: int = 3000, text_column: str = "text", id_column: str = "doc_id") -> dict[str, float]:
     """Weights learned from about ``most_texts`` texts that hold digits or at signs, chosen by a hash."""
     useful = documents.where(F.col(text_column).rlike(r"[0-9]{3}|@"))
     share = most_texts / max(useful.count(), 1)
     chosen = useful.where(F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) / 1_000_000 < share)
     texts = sorted(r[0] for r in chosen.select(text_column).collect())
-    return fit(training_stretches(texts)[:2 * most_texts])
+    return fit(mixed_sample(training_stretches(texts), 2 * most_texts))
 
 
 def all_spans(text: str, weights: dict[str, float]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
