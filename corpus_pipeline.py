@@ -17,10 +17,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; those without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id, if any has one.
+
+    Rows are told apart by a number of their own, stored first so that it stays the same, because
+    ids may be missing or repeated.
+    """
+    folder = fresh_folder(spark, "numbered")
+    docs.withColumn("row number", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = simhash.near_duplicate_groups(numbered, "row number").join(numbered.select("row number", "doc_id"), "row number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row number"))["row number"]
+    kept = groups.groupBy("component_id").agg(first.alias("row number"))
+    return numbered.join(kept, "row number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
