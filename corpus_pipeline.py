@@ -38,10 +38,15 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with live-looking secrets masked; examples that many sources share stay readable."""
-    found = secrets.find_secrets(docs, "source", "source")
-    live = found.select("doc_id", F.filter("secrets", lambda s: s["live"]).alias("live")).where("size(live) > 0")
-    masked = docs.join(live.dropDuplicates(["doc_id"]), "doc_id", "left")
+    """Documents with live-looking secrets masked; examples that many sources share stay readable.
+
+    Secrets go back to their texts by the text's digest, as ids may be missing or repeated; equal
+    texts hold equal secrets.
+    """
+    keyed = docs.withColumn("text digest", F.sha2("text", 256))
+    found = secrets.find_secrets(keyed, "source", "source", "text digest")
+    live = found.select("text digest", F.filter("secrets", lambda s: s["live"]).alias("live")).where("size(live) > 0")
+    masked = keyed.join(live.dropDuplicates(["text digest"]), "text digest", "left")
     text = F.when(F.col("live").isNull(), F.col("text")).otherwise(secrets.mask(F.col("text"), F.col("live")))
     return masked.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
