@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import (
+    alignment,
     bpe,
     decontamination,
     language,
     licenses,
+    line_dedup,
     order_minhash,
     packing,
     pii,
@@ -151,3 +153,15 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
                         labels(F.col("phrases.label")).alias("base_labels"),
                         labels(F.concat("phrases.label", "notices.label")).alias("labels"), best.alias("score"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because later documents repeat them, and the digest of what stays."""
+    kept = line_dedup.drop_common_lines(documents_of(spark, tables_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens align between a byte-level BPE and a sentencepiece tokenizer."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(documents_of(spark, tables_dir), tokenizer_file(), os.path.join(folder, "piece_bpe_32k.model"))
