@@ -1,7 +1,7 @@
 """Keep the newest revision of each event.
 
-Ordering: greatest revision time, nulls last, then greatest raw revision milliseconds (revisions in
-the same second), then - across runs - the later run. ``row_number() = 1`` over that ordering is
+Ordering: greatest revision time, nulls last (a time outside the calendar counts as null), then greatest raw
+revision milliseconds (revisions in the same second), then - across runs - the later run. ``row_number() = 1`` over that ordering is
 planned by Spark with a partial ``WindowGroupLimit`` before the shuffle, so each map task sends at
 most one row per key: a key with millions of revisions does not pile up in one task.
 """
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.flatten import ENTRY, UPDATED_MS
 
-_TIE_BREAK = ["event_ts", "mag", "sig", "latitude", "longitude", "elevation_km", "title",
+_TIE_BREAK = ["event_ts", "latitude", "longitude", "mag", "sig", "elevation_km", "title",
               "place_description", "mag_type"]
 # The same repeatable tie-break as an SQL ORDER BY fragment, for reference SQL.
 TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_BREAK)
 
 
 def _order(df: DataFrame, include_run: bool):
-    order = [F.col(UPDATED_MS).desc_nulls_last()]
+    order = [F.col("updated_ts").desc_nulls_last(), F.col(UPDATED_MS).desc_nulls_last()]
     if include_run:
         order.append(F.col("run_date").desc_nulls_last())
     if ENTRY in df.columns:

@@ -83,7 +83,7 @@ def _merged_sql() -> str:
 
     return f"""
 SELECT {_SILVER_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated_ms DESC NULLS LAST, run_date DESC,
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated_ts DESC NULLS LAST, updated_ms DESC NULLS LAST, run_date DESC,
                                {TIE_BREAK_SQL}) AS rn
   FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})
 ) WHERE rn = 1

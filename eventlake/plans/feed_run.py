@@ -104,7 +104,7 @@ SELECT run_date, unnest(CAST(json_extract(body, '$.features') AS JSON[])) AS lin
 RECORDED_FEED_GOLD_SQL = f"""
 WITH silver AS (
   SELECT * FROM ({lake_valid_lines_sql(_LOADED_LINES)})
-  QUALIFY row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ts DESC NULLS LAST, updated_ms DESC NULLS LAST) = 1
 ), codes AS ({nearest_sql("SELECT DISTINCT latitude, longitude FROM silver")})
 SELECT s.event_id, s.longitude, s.latitude, elevation_km, title, place_description, sig, mag, mag_type, event_ts,
        updated_ts, event_date, run_date, cc AS country_code,

@@ -337,7 +337,7 @@ _SILVER_COLUMNS = ("event_id, longitude, latitude, elevation_km, title, place_de
 
 LAKE_SILVER_RUNS_SQL = f"""
 SELECT {_SILVER_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST,
+  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ts DESC NULLS LAST, updated_ms DESC NULLS LAST,
                                {TIE_BREAK_SQL}) AS rn
   FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})
 ) WHERE rn = 1

@@ -142,7 +142,7 @@ LAKE_FLAT_SQL = f"""
 SELECT * EXCLUDE (updated_ms) FROM ({_LAKE_FLAT_SELECT})
 """
 
-_LAKE_VALID = f"""
+LAKE_VALID_SQL = f"""
 SELECT * FROM ({_LAKE_FLAT_SELECT})
 WHERE event_id IS NOT NULL AND event_ts IS NOT NULL
   AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
@@ -216,18 +216,18 @@ WHERE timezone('UTC', event_ts) > TIMESTAMP '{DEFAULT_SINCE}'
 
 LATEST_PER_RUN_SQL = f"""
 SELECT run_date, event_id, updated_ts, event_ts, mag, sig, latitude, longitude FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ms DESC NULLS LAST,
+  SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ts DESC NULLS LAST, updated_ms DESC NULLS LAST,
                                {TIE_BREAK_SQL}) AS rn
-  FROM ({_LAKE_VALID})
+  FROM ({LAKE_VALID_SQL})
 ) WHERE rn = 1
 """
 
 LATEST_OVERALL_SQL = f"""
 SELECT event_id, run_date, updated_ts, event_ts, mag, sig, latitude, longitude FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id
-                               ORDER BY updated_ms DESC NULLS LAST, run_date DESC,
+                               ORDER BY updated_ts DESC NULLS LAST, updated_ms DESC NULLS LAST, run_date DESC,
                                {TIE_BREAK_SQL}) AS rn
-  FROM ({_LAKE_VALID})
+  FROM ({LAKE_VALID_SQL})
 ) WHERE rn = 1
 """
 

@@ -117,26 +117,12 @@ def replace_runs(df: DataFrame, path: str, fmt: str = "parquet", run_col: str =
 
 
 def _clear_runs(df: DataFrame, runs: list[str], path: str, fmt: str, run_col: str, options: dict | None) -> None:
-    """Leave each run empty: a stored one is replaced by one without rows, several at a time; a run that
-    was never stored gets an empty folder, so that it can be read by name."""
+    """Leave each run empty, several at a time: its folder holds one file without rows, which keeps the columns."""
     if not runs:
         return
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stored = {entry.getPath().getName() for entry in files.listStatus(root)} if files.exists(root) else set()
-    empty = spark.createDataFrame([], df.drop(run_col).schema).coalesce(1)
-
-    def clear(key: str) -> None:
-        folder = f"{run_col}={key}"
-        if folder in stored:
-            _writer(empty, fmt, options).mode("overwrite").save(f"{path}/{folder}")
-        else:
-            files.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}"))
-
+    empty = df.sparkSession.createDataFrame([], df.drop(run_col).schema).coalesce(1)
     with ThreadPoolExecutor(16) as pool:
-        list(pool.map(clear, runs))
+        list(pool.map(lambda key: _writer(empty, fmt, options).mode("overwrite").save(f"{path}/{run_col}={key}"), runs))
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> WriteReport:

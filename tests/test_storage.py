@@ -128,3 +128,10 @@ def test_ordered_text_lines(spark, folder):
     write_text_runs(df.orderBy(F.rand(3)), path, "t", order_by=["i"])
     lines = [r.value for r in spark.read.text(path).collect()]
     assert lines == [f"line {i}" for i in range(50)]
+
+
+def test_an_empty_first_run_keeps_its_columns(spark, tmp_path):
+    none = spark.createDataFrame([], "event_id string, magnitude double, run_date string")
+    write_csv_runs(none, f"{tmp_path}/silver", runs=["2024-01-01"])
+    stored = spark.read.option("header", True).csv(f"{tmp_path}/silver/run_date=2024-01-01")
+    assert (stored.columns, stored.count()) == (["event_id", "magnitude"], 0)
