@@ -332,11 +332,11 @@ WHERE event_id IS NOT NULL AND event_ts IS NOT NULL
 """
 
 
-_SILVER_COLUMNS = ("event_id, longitude, latitude, elevation_km, title, place_description, sig, mag, mag_type, "
+SILVER_COLUMNS_SQL = ("event_id, longitude, latitude, elevation_km, title, place_description, sig, mag, mag_type, "
                    "event_ts, updated_ts, event_date, run_date")
 
 LAKE_SILVER_RUNS_SQL = f"""
-SELECT {_SILVER_COLUMNS} FROM (
+SELECT {SILVER_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY run_date, event_id ORDER BY updated_ts DESC NULLS LAST, updated_ms DESC NULLS LAST,
                                {TIE_BREAK_SQL}) AS rn
   FROM ({lake_valid_lines_sql("SELECT run_date, line FROM feature_lines")})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.flatten import fill_missing, flatten_append, flatten_lake, flatten_package
+from eventlake.operators.schema_profile import schema_profile
 from eventlake.operators.revisions import TIE_BREAK_SQL, latest_revision_per_run
 from eventlake.operators.validate import (
     events_in_window,
@@ -109,6 +110,12 @@ def rejected_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_runs(spark, layer, stored.runs, schema=rejected.schema).select(rejected.columns)
 
 
+def feed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the bronze feature lines with its types, how many lines hold it, and its first and last run."""
+    use_utc(spark)
+    return schema_profile(read_table(spark, tables_dir, "feature_lines"))
+
+
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` feature rows, for inspection."""
     qf = _features(spark, tables_dir)

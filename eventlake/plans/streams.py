@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
+from eventlake.plans.lake import SILVER_COLUMNS_SQL, lake_valid_lines_sql
 from eventlake.session import fresh_folder, use_utc
 from eventlake.streaming.jobs import (
     StreamPaths,
@@ -61,10 +62,4 @@ def streamed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) of the streams' final results.
-def _streamed_silver_sql() -> str:
-    from eventlake.plans.lake import _SILVER_COLUMNS, lake_valid_lines_sql
-
-    return f"SELECT {_SILVER_COLUMNS} FROM ({lake_valid_lines_sql('SELECT run_date, line FROM feature_lines')})"
-
-
-STREAMED_SILVER_SQL = _streamed_silver_sql()
+STREAMED_SILVER_SQL = f"SELECT {SILVER_COLUMNS_SQL} FROM ({lake_valid_lines_sql('SELECT run_date, line FROM feature_lines')})"

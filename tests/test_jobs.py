@@ -47,6 +47,32 @@ def test_event_table_takes_many_batches(spark, folder):
     assert got == want
 
 
+def test_event_table_survives_a_stop_at_any_step(spark, folder, monkeypatch):
+    table = os.path.join(folder, "events")
+    batch = lambda n: lake_validated(features_from_lines(lines(spark, [
+        ("2024-01-01", line(f"e{n}", T0)), ("2024-01-01", line("shared", T0 + n, mag=float(n)))]), "line", keep=["run_date"]))
+    content = lambda: sorted((r.event_id, r.mag) for r in event_table.read_event_table(spark, table).collect())
+    assert content() == []
+    for n in range(5):
+        before = content()
+        with monkeypatch.context() as stopped:
+            stopped.setattr(event_table.VersionFiles, "commit", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                event_table.merge_events(spark, table, batch(n), fanout=2)
+        assert content() == before
+        event_table.merge_events(spark, table, batch(n), fanout=2)
+        assert content() == [(f"e{i}", 1.0) for i in range(n + 1)] + [("shared", float(n))]
+    assert [len(level) for level in event_table.VersionFiles(spark, table).latest()[1]] == [1, 0, 1]
+
+
+def test_two_jobs_cannot_write_the_same_version(spark, folder):
+    versions = event_table.VersionFiles(spark, os.path.join(folder, "events"))
+    versions.commit(1, [["first"]])
+    with pytest.raises(RuntimeError, match="another job"):
+        versions.commit(1, [["second"]])
+    assert versions.latest() == (1, [["first"]])
+
+
 def test_reloaded_run_without_valid_rows_is_cleared(spark, folder):
     first = [("2024-01-01", line("a", T0)), ("2024-01-01", line("bad", T0, lat=95.0)), ("2024-01-02", line("b", T0))]
     lake.run_lake_silver(spark, lines(spark, first), folder)

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, tables_dir
-from eventlake.plans import catalogue, columns, event_table, feed_run, fetch, gold, lake, package, serving, silver, streams
+from eventlake.plans import catalogue, columns, event_table, feed_run, fetch, gold, lake, package, served_merge, serving, silver, streams
 
 CASES = [
     (silver.lake_flat, silver.LAKE_FLAT_SQL),
@@ -47,6 +47,7 @@ CASES = [
     (lake.lake_layer_counts, lake.LAKE_LAYER_COUNTS_SQL),
     (event_table.merged_events, event_table.MERGED_EVENTS_SQL),
     (streams.streamed_silver, streams.STREAMED_SILVER_SQL),
+    (served_merge.merged_served_events, served_merge.MERGED_SERVED_EVENTS_SQL),
     (catalogue.quake_sequences, catalogue.QUAKE_SEQUENCES_SQL),
     (catalogue.quake_exposure, catalogue.QUAKE_EXPOSURE_SQL),
     (catalogue.event_states, catalogue.EVENT_STATES_SQL),
