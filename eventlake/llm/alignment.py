@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,69 +21,79 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from eventlake.llm.bpe import byte_characters
+from eventlake.llm.bpe import BytePairCodec, read_model
 from eventlake.llm.texts import add_columns
 from eventlake.session import fresh_folder
 
 #: Id pairs whose counts are sent to every worker: 24 bytes each.
 MOST_FREQUENT_PAIRS = 500_000
 #: Links that a task counts before it hands on their totals.
-COUNTED_AT_A_TIME = 4_000_000
+COUNTED_AT_A_TIME = 1_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class PieceTables:
+class Aligner:
     """Both tokenizers with the bytes that each of their ids stands for."""
 
     def __init__(self, byte_level: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.a.no_padding()
-        self.a.no_truncation()
+        self.a = BytePairCodec(byte_level)
+        self.a.marks = None  # strings of special tokens in a text are ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self.a_bytes = [bytes(byte_of.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in pieces]
-        self.a_sizes, self.b_sizes = (np.array([len(b) for b in t], np.int64) for t in (self.a_bytes, self.b_bytes))
+        b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in pieces]
+        self.a_sizes = np.array([len(self.a.pieces.get(i, b"")) for i in range(max(self.a.pieces) + 1)], np.int64)
+        self.b_sizes = np.array([len(b) for b in b_bytes], np.int64)
+        self.b_flat, self.b_starts = np.frombuffer(b"".join(b_bytes), np.uint8), np.cumsum(self.b_sizes) - self.b_sizes
+        # Every id as text, followed by a comma or, for a group's last id, by what comes after it.
+        written = lambda ids, end: [f"{i}{mark}".encode() for i in range(ids) for mark in (",", end)]
+        self.written = np.array(written(len(self.a_sizes), "|") + written(len(self.b_sizes), ";"))
 
     def align(self, texts: list[str]) -> list[tuple | None]:
-        """For each text both lists of ids, and the places in them of the tokens that end together.
+        """For each text both arrays of ids, and the places in them of the tokens that end together.
 
-        None where a tokenizer does not keep a space and the text byte for byte.
+        None where b does not keep a space and the text byte for byte; a always does.
         """
-        spaced = [f" {t}" for t in texts]
-        found = []
-        encoded = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        for text, first, b in zip(spaced, encoded, self.b.encode(texts, num_threads=1)):
-            a, whole = first.ids, text.encode("utf-8")
-            if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        spaced, found = [f" {t}" for t in texts], []
+        for text, first, b in zip(spaced, self.a.encode(spaced), self.b.encode(texts, num_threads=1, return_type="numpy")):
+            whole, b = np.frombuffer(text.encode("utf-8"), np.uint8), b.astype(np.int64)
+            b_sizes = self.b_sizes[b]
+            b_ends = np.cumsum(b_sizes)
+            spelled = self.b_flat[np.arange(b_sizes.sum()) + np.repeat(self.b_starts[b] - (b_ends - b_sizes), b_sizes)]
+            if not np.array_equal(spelled, whole):
                 found.append(None)
                 continue
-            a_ids, b_ids = np.array(a, np.int64), np.array(b, np.int64)
-            a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
-            ends_b = np.zeros(len(whole) + 1, bool)
-            ends_b[b_ends] = True
-            a_last = np.flatnonzero(ends_b[a_ends])
-            found.append((a, b, a_last, np.searchsorted(b_ends, a_ends[a_last]), a_ids, b_ids))
+            a = np.frombuffer(first, "<u4").astype(np.int64)
+            a_ends = np.cumsum(self.a_sizes[a])
+            ends = np.zeros(len(whole) + 1, bool)
+            ends[b_ends] = True
+            a_last = np.flatnonzero(ends[a_ends])
+            found.append((a, b, a_last, np.searchsorted(b_ends, a_ends[a_last])))
         return found
 
+    def groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> bytes:
+        """The groups as text: ids joined by commas, those of the two tokenizers by a bar, groups by semicolons."""
+        a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        # A group's ids of a stand behind the earlier groups' ids of b, its ids of b behind its own of a.
+        a_at = np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)
+        b_at = np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[a_at], order[b_at] = 2 * a, 2 * (b + len(self.a_sizes))
+        order[a_at[a_last]] += 1
+        order[b_at[b_last]] += 1
+        return self.written[order].tobytes().translate(None, b"\0")[:-1]  # shorter ids are filled up with zero bytes
 
-@cache
-def _tables(byte_level: str, piece_model: bytes) -> PieceTables:
-    return PieceTables(byte_level, piece_model)
 
+_aligners: dict[int, Aligner] = {}
 
-def groups_text(a: list[int], b: list[int], a_last: np.ndarray, b_last: np.ndarray) -> str:
-    """The groups as text: ids joined by commas, those of the two tokenizers by a bar, groups by semicolons."""
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    parts, i, j = [], 0, 0
-    for k, m in zip((a_last + 1).tolist(), (b_last + 1).tolist()):
-        parts.append(f"{a_text[i] if k - i == 1 else ','.join(a_text[i:k])}|{b_text[j] if m - j == 1 else ','.join(b_text[j:m])}")
-        i, j = k, m
-    return ";".join(parts)
+
+def _aligner(byte_level: str, piece_model: bytes) -> Aligner:
+    """A worker keeps its aligner, and the words it remembers, from one task to the next."""
+    key = hash((byte_level, piece_model))
+    if key not in _aligners:
+        _aligners.clear()
+        _aligners[key] = Aligner(byte_level, piece_model)
+    return _aligners[key]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -105,22 +114,22 @@ def align_texts(texts: DataFrame, byte_level: str, piece_model: str, text_column
     """
     spark = texts.sparkSession
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    models = spark.sparkContext.broadcast((read_bytes(spark, byte_level).decode("utf-8"), read_bytes(spark, piece_model)))
+    models = spark.sparkContext.broadcast((read_model(spark, byte_level), read_bytes(spark, piece_model)))
     added = T.StructType([*[T.StructField(m, T.LongType()) for m in MEASURES],
                           T.StructField("groups_sha256", T.StringType()), T.StructField("links", T.ArrayType(T.LongType()))])
 
     def start():
-        tables = _tables(*models.value)
+        aligner = _aligner(*models.value)
 
         def work(some: list[str | None]) -> list[list]:
             columns = [[0] * len(some) for _ in MEASURES] + [[""] * len(some), [np.zeros(0, np.int64)] * len(some)]
             present = [i for i, t in enumerate(some) if t]
-            for i, aligned in zip(present, tables.align([some[i] for i in present])):
+            for i, aligned in zip(present, aligner.align([some[i] for i in present])):
                 if aligned is None:
                     continue
-                a, b, a_last, b_last, a_ids, b_ids = aligned
-                digest = hashlib.sha256(groups_text(a, b, a_last, b_last).encode()).hexdigest()
-                values = (len(a), len(b), len(a_last), len(a_last), digest, a_ids[a_last] << 32 | b_ids[b_last])
+                a, b, a_last, b_last = aligned
+                digest = hashlib.sha256(aligner.groups(*aligned)).hexdigest()
+                values = (len(a), len(b), len(a_last), len(a_last), digest, a[a_last] << 32 | b[b_last])
                 for column, value in zip(columns, values):
                     column[i] = value
             return columns
