@@ -28,6 +28,8 @@ from eventlake.session import fresh_folder
 
 #: Id pairs whose counts are sent to every worker: 24 bytes each.
 MOST_FREQUENT_PAIRS = 500_000
+#: Words whose ids a worker remembers for the first tokenizer, about 400 bytes each.
+REMEMBERED_WORDS = 60_000
 #: Links that a task counts before it hands on their totals.
 COUNTED_AT_A_TIME = 1_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -54,6 +56,8 @@ class Aligner:
 
         None where b does not keep a space and the text byte for byte; a always does.
         """
+        if len(self.a.known) > REMEMBERED_WORDS:
+            self.a.known.clear()
         spaced, found = [f" {t}" for t in texts], []
         for text, first, b in zip(spaced, self.a.encode(spaced), self.b.encode(texts, num_threads=1, return_type="numpy")):
             whole, b = np.frombuffer(text.encode("utf-8"), np.uint8), b.astype(np.int64)
@@ -185,7 +189,9 @@ def align_tokenizers(documents: DataFrame, byte_level: str, piece_model: str, id
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     folder = fresh_folder(spark, "alignment")
     texts = documents.where(F.length(text_column) > 0).groupBy(F.col(text_column).alias("text")).agg(F.count("*").alias("copies"))
-    aligned = align_texts(texts, byte_level, piece_model).withColumn("digest", F.sha2("text", 256)).drop("text")
+    # The text bears the name of a column that replaces it, so that it need not come back from the Python workers.
+    texts = texts.select(F.sha2("text", 256).alias("digest"), "copies", F.col("text").alias("links"))
+    aligned = align_texts(texts, byte_level, piece_model, "links")
     aligned.write.parquet(f"{folder}/texts")
     aligned = spark.read.parquet(f"{folder}/texts")
 
