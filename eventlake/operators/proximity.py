@@ -49,14 +49,16 @@ class SphereGrid:
         cells = self._cells_in(band)
         return F.struct(band.alias("band"), F.pmod(F.floor((lon + 180) / 360 * cells).cast("int"), cells).alias("cell"))
 
-    def cells_around(self, lat: Column, lon: Column, radius_km: float) -> Column:
+    def cells_around(self, lat: Column, lon: Column, radius_km: float | Column) -> Column:
         """All cells that the circle of ``radius_km`` around a position touches."""
-        radius = math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-9
+        distance = F.lit(float(radius_km)) if isinstance(radius_km, (int, float)) else radius_km
+        radius = F.degrees(distance / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-9
         last_band = math.floor(180 / self.height)
         bands = F.sequence(F.greatest(F.floor((lat - radius + 90) / self.height), F.lit(0)).cast("int"),
                            F.least(F.floor((lat + radius + 90) / self.height), F.lit(last_band)).cast("int"))
         over_pole = F.abs(lat) + radius >= 90
-        reach = F.when(over_pole, 180.0).otherwise(F.degrees(F.asin(F.least(math.sin(math.radians(min(radius, 90))) / F.cos(F.radians(lat)), F.lit(1.0)))) + 1e-9)
+        widest = F.least(F.sin(F.radians(radius)) / F.cos(F.radians(lat)), F.lit(1.0))
+        reach = F.when(over_pole, 180.0).otherwise(F.degrees(F.asin(widest)) + 1e-9)
 
         def in_band(band: Column) -> Column:
             cells = self._cells_in(band)

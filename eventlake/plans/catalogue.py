@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators.completeness import completeness, magnitude_counts
+from eventlake.operators.declustering import declustered
 from eventlake.operators.exposure import with_exposure
 from eventlake.operators.geocode import with_country_code
 from eventlake.operators.history import event_history
@@ -40,6 +41,11 @@ def event_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_history(lake_validated(read_table(spark, tables_dir, "quake_features")))
 
 
+def declustered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with the main shock that it belongs to, itself if it is one."""
+    return declustered(_events(spark, tables_dir)).select("event_id", "event_ts", "mag", "mainshock_id")
+
+
 def country_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness magnitude and b-value of the events in each country."""
     located = with_country_code(_events(spark, tables_dir), read_table(spark, tables_dir, "places"))

@@ -9,6 +9,7 @@ import pytest
 
 from eventlake.operators.completeness import completeness, magnitude_counts
 from eventlake.operators.components import connected_components
+from eventlake.operators.declustering import declustered
 from eventlake.operators.exposure import with_exposure
 from eventlake.operators.history import catalogue_as_of, event_history
 from eventlake.operators.sequences import event_sequences
@@ -116,3 +117,24 @@ def test_components_of_a_long_chain(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a string, b string")).collect()}
     assert got == {f"n{i:03}": "n000" for i in range(201)} | {"y": "y", "z": "y"}
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_declustering_equals_the_sequential_rule(spark, scattered):
+    rng = random.Random(4)
+    events = [(*e[:4], e[4] and rng.choice([e[4], 2.0, 6.5, 7.1 if rng.random() < 0.05 else 1.0])) for e in scattered[::2]]
+    got = {r.event_id: r.mainshock_id for r in declustered(spark.createDataFrame(events, EVENTS)).collect()}
+    events.sort(key=lambda e: (e[4] is None, -(e[4] or 0), e[1], e[0]))
+    lat, lon = (np.array([e[i] for e in events]) for i in (2, 3))
+    time, apart = np.array([e[1].timestamp() for e in events]), distances(lat, lon, lat, lon)
+    expected = {}
+    for i, (name, *_, mag) in enumerate(events):
+        if name in expected:
+            continue
+        expected[name] = name
+        if mag is not None:
+            days = 10 ** (0.5409 * mag - 0.547) if mag < 6.5 else 10 ** (0.032 * mag + 2.7389)
+            later = time - time[i]
+            for j in np.flatnonzero((apart[i] <= 10 ** (0.1238 * mag + 0.983)) & (later >= 0) & (later <= days * 86_400)):
+                expected.setdefault(events[j][0], name)
+    assert got == expected
+    assert 50 < len(set(got.values())) < len(got) / 2
