@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
-from eventlake.operators.rollups import class_counts
 from eventlake.session import fresh_folder, use_utc
 from eventlake.sinks.writers import replace_runs
 from eventlake.sources.files import read_parquet_recursive
@@ -42,10 +41,6 @@ def served_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(CLASS_COUNTS_QUERY)
 
 
-def served_class_counts_api(gold: DataFrame) -> DataFrame:
-    """The same counts through the DataFrame API."""
-    return class_counts(gold)
-
 # Reference SQL (DuckDB dialect) over the stored gold events table.
 SERVED_CLASS_COUNTS_SQL = """
 SELECT country_code, count_if(lower(sig_class) = 'low') AS low_count,

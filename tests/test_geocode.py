@@ -34,8 +34,8 @@ def _codes(spark, places, points, metric="great_circle"):
     return [found.get(point) for point in points]
 
 
-def test_paris_point_is_in_france(spark, places):
-    assert _codes(spark, places, [(48.8588443, 2.2943506)]) == [(1, "FR")]
+def test_a_point_south_of_paris_is_in_france(spark, places):
+    assert _codes(spark, places, [(48.25, 2.5)]) == [(1, "FR")]
 
 
 def test_edges(spark, places):
