@@ -33,7 +33,7 @@ def _run_key(value) -> str:
     return str(value)
 
 
-#: Runs that one write may hold. The sketch that counts them is exact up to its size.
+#: Runs that are counted while they are written; the sketch that does it is exact up to its size.
 MOST_RUNS = 50_000
 
 
@@ -61,10 +61,12 @@ def _metrics(obs: Observation, df: DataFrame) -> dict:
         raise
 
 
-def _counts(stats: dict, path: str) -> dict[str, int]:
+def _counts(stats: dict, df: DataFrame, run_col: str) -> dict[str, int]:
+    """Rows of each run. A write of more runs than the sketch holds counts them in a pass of its own."""
     counts = {r["item"]: r["count"] for r in stats.get("_runs") or []}
     if sum(counts.values()) != stats["_rows"]:
-        raise RuntimeError(f"{path}: rows per run do not add up; write at most {MOST_RUNS} runs at a time")
+        run = F.coalesce(F.col(run_col).cast("string"), F.lit(NULL_RUN))
+        counts = {r["run"]: r["count"] for r in df.groupBy(run.alias("run")).count().collect()}
     return counts
 
 
@@ -109,7 +111,7 @@ def replace_runs(df: DataFrame, path: str, fmt: str = "parquet", run_col: str =
         .save(path)
     )
     stats = _metrics(obs, df)
-    counts = _counts(stats, path)
+    counts = _counts(stats, df, run_col)
     per_run = {k: counts.get(k, 0) for k in map(_run_key, runs or [])}
     _clear_runs(df, [k for k, n in per_run.items() if n == 0], path, fmt, run_col, options)
     written = sorted((set(counts) | set(per_run)) - {NULL_RUN})

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.sinks import writers
 from eventlake.sinks.writers import append_rows, replace_runs, write_csv_runs, write_text_runs
 from eventlake.sources.files import read_csv, read_json_arrays, read_run, read_runs, register_table
 
@@ -135,3 +136,10 @@ def test_an_empty_first_run_keeps_its_columns(spark, tmp_path):
     write_csv_runs(none, f"{tmp_path}/silver", runs=["2024-01-01"])
     stored = spark.read.option("header", True).csv(f"{tmp_path}/silver/run_date=2024-01-01")
     assert (stored.columns, stored.count()) == (["event_id", "magnitude"], 0)
+
+
+def test_more_runs_than_the_sketch_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "MOST_RUNS", 4)
+    rows = [(i, f"2024-01-{1 + i % 28:02}") for i in range(280)]
+    report = replace_runs(spark.createDataFrame(rows, "n int, run_date string"), f"{tmp_path}/layer", runs=["2024-01-05", "2024-02-01"])
+    assert (report.rows, report.per_run, len(report.runs)) == (280, {"2024-01-05": 10, "2024-02-01": 0}, 29)
