@@ -171,8 +171,9 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Callable[[Column], Column
     nearest = against(asked.join(label_tiles, "label"), find_positives, "id long, positive_id long, positive_score long")
     order = W.partitionBy("id").orderBy(F.desc("positive_score"), "positive_id")
     nearest = nearest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives)
-    listed = nearest.groupBy("id").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "positive_id", "positive_score"))),
-                                                   lambda p: F.struct(p["positive_id"].alias("positive_id"), p["positive_score"].alias("positive_score"))).alias("positives"))
+    ranked = F.array_sort(F.collect_list(F.struct("place", "positive_id", "positive_score")))
+    listed = nearest.groupBy("id").agg(F.transform(ranked, lambda p: F.struct(
+        p["positive_id"].alias("positive_id"), p["positive_score"].alias("positive_score"))).alias("positives"))
     everywhere = asked.join(listed.checkpoint(), "id").withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(max(last_tile, 0)))))
     hard = against(everywhere, find_negatives, "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
     order = W.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
