@@ -6,12 +6,13 @@ DataFrame functions only: no Python code runs in the tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from eventlake.llm.texts import computed_once
+
 #: A fingerprint has a place for each of 2**SLOT_BITS groups of k-mers, and TUPLE of the group's k-mers make its hash.
 SLOT_BITS, TUPLE, CHARACTERS = 6, 2, 5
 #: Hash and place share one long. A place takes 28 bits, more than the longest text that can be encoded here needs.
@@ -25,11 +26,6 @@ def _low(value: Column, mask: int) -> Column:
     return value.bitwiseAND(F.lit(mask))
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body's functions read it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def with_order_minhash(frame: DataFrame, text_column: str, name: str) -> DataFrame:
     """``frame`` with the array column ``name``: the text's fingerprint, one number for each filled slot.
 
@@ -43,26 +39,30 @@ def with_order_minhash(frame: DataFrame, text_column: str, name: str) -> DataFra
     col = lambda c: F.col(f"`{c}`")
     hash_of = lambda packed: F.shiftright(packed, PLACE_BITS)
     pack = lambda hashed, place: F.shiftleft(hashed, PLACE_BITS).bitwiseOR(place)
-    # Whether the number i of an array, x, differs from an earlier one in the bits from ``bit`` up; null if there is none.
-    differs = lambda array, x, i, bit, back=1: F.shiftrightunsigned(x.bitwiseXOR(F.get(array, i - back)), bit) != 0
+    # Whether the number x of a sorted array exceeds the one ``back`` places before i in the bits from ``bit`` up.
+    exceeds = lambda array, x, i, bit, back=1: x > F.get(array, i - back).bitwiseOR(F.lit((1 << bit) - 1))
 
     # Four bytes a character, so that each k-mer is cut out by its place.
     frame = frame.withColumn(points, F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-32"))
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length(col(points)) - 4 * CHARACTERS, F.lit(0)) + 1, F.lit(4))
-    frame = frame.withColumn(sorted_, F.sort_array(_with(col(points), lambda p: F.transform(
+    frame = frame.withColumn(sorted_, F.sort_array(computed_once(col(points), lambda p: F.transform(
         starts, lambda start, i: pack(F.xxhash64(F.substr(p, start, F.lit(4 * CHARACTERS))), i)))))
-    frame = frame.withColumn(repeated, _with(col(sorted_), lambda a: F.filter(a, lambda x, i: ~differs(a, x, i, PLACE_BITS))))
+    same = lambda array, x, i: x <= F.get(array, i - 1).bitwiseOR(F.lit(_PLACE))
+    frame = frame.withColumn(repeated, computed_once(col(sorted_), lambda a: F.filter(a, lambda x, i: same(a, x, i))))
 
     # First occurrences keep their hash; later ones get one from it and their number.
-    firsts = _with(col(repeated), lambda r: F.filter(
-        F.transform(r, lambda x, i: F.when(~differs(r, x, i, PLACE_BITS), -1).otherwise(i)), lambda i: i >= 0))
-    numbers = _with(F.concat(firsts, F.array(F.size(col(repeated)))), lambda f: F.flatten(F.transform(
-        f, lambda first, k: F.sequence(F.lit(1), F.greatest(F.get(f, k + 1) - first, F.lit(1))))))
-    later = _with(numbers, lambda n: F.transform(
-        col(repeated), lambda x, i: pack(F.xxhash64(hash_of(x), F.get(n, i)), _low(x, _PLACE))))
+    firsts = computed_once(col(repeated), lambda r: F.filter(
+        F.sequence(F.lit(1), F.size(r)), lambda i: exceeds(r, F.get(r, i), i, PLACE_BITS)))
+    bounds = F.concat(F.array(F.lit(0)), firsts, F.array(F.size(col(repeated))))
+    numbers = computed_once(bounds, lambda f: F.flatten(F.transform(
+        F.slice(f, 2, F.size(f) - 1), lambda after, k: F.sequence(F.lit(1), F.greatest(after - F.get(f, k), F.lit(1))))))
+    later = F.zip_with(col(repeated), F.slice(numbers, 1, F.greatest(F.size(col(repeated)), F.lit(0))),
+                       lambda x, n: pack(F.xxhash64(hash_of(x), n), _low(x, _PLACE)))
     frame = frame.withColumn(chosen, F.sort_array(F.concat(F.array_except(col(sorted_), col(repeated)), later)))
 
-    smallest = _with(col(chosen), lambda a: F.filter(a, lambda x, i: F.coalesce(differs(a, x, i, _TOP, TUPLE), F.lit(True))))
+    # The first numbers of the array have none so far before them to exceed.
+    smallest = F.concat(F.slice(col(chosen), 1, TUPLE),
+                        computed_once(col(chosen), lambda a: F.filter(a, lambda x, i: exceeds(a, x, i, _TOP, TUPLE))))
     slot = lambda packed: F.shiftrightunsigned(packed, _TOP)
     in_order = F.sort_array(F.transform(smallest, lambda x: F.shiftleft(slot(x), _TOP)
                                         .bitwiseOR(F.shiftleft(_low(x, _PLACE), HASH_BITS))
@@ -71,11 +71,11 @@ def with_order_minhash(frame: DataFrame, text_column: str, name: str) -> DataFra
 
     def signature(a: Column) -> Column:
         member = lambda i, j: F.when(slot(F.get(a, i + j)) == slot(F.get(a, i)), _low(F.get(a, i + j), _HASH))
-        first = F.filter(F.sequence(F.lit(0), F.size(a) - 1), lambda i: F.coalesce(differs(a, F.get(a, i), i, _TOP), F.lit(True)))
+        first = F.filter(F.sequence(F.lit(0), F.size(a) - 1), lambda i: (i == 0) | exceeds(a, F.get(a, i), i, _TOP))
         return F.transform(first, lambda i: F.shiftleft(slot(F.get(a, i)), 26)
                            .bitwiseOR(_low(F.xxhash64(*[member(i, j) for j in range(TUPLE)]), (1 << 26) - 1)))
 
-    return frame.withColumn(name, _with(col(repeated), signature)).drop(points, sorted_, repeated, chosen)
+    return frame.withColumn(name, computed_once(col(repeated), signature)).drop(points, sorted_, repeated, chosen)
 
 
 def likeness(a: Column, b: Column) -> Column:

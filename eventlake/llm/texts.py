@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -23,6 +24,11 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8").translate(WORD_BYTES).split() if text else []
 
 
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body's functions read it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def add_columns(
     frame: DataFrame,
     text_column: str,
