@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -84,7 +85,7 @@ class NoticeSearch:
             start = end - size + 1
             for notice, label, offset in uses:
                 if notice is None:
-                    phrases.append({"label": label, "word": joined.count(" ", 0, start)})
+                    phrases.append((label, start))
                 else:
                     places.setdefault(notice, []).append(start - offset)
         found = set()
@@ -98,24 +99,27 @@ class NoticeSearch:
                 if near:
                     found.add((near.start(), near.end(), label, sum(near.fuzzy_counts)))
                     over = near.end()
-        return len(words), phrases, _original_spans(text, joined, found) if found else []
+        if not phrases and not found:
+            return len(words), [], []
+        spaces = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 0x20)
+        named = [{"label": label, "word": int(word)} for (label, _), word in
+                 zip(phrases, np.searchsorted(spaces, [start for _, start in phrases]))]
+        return len(words), named, _original_spans(text, spaces, sorted(found)) if found else []
 
 
-def _original_spans(text: str, joined: str, found: set) -> list[dict]:
-    """Spans in the joined words as code points of the original text, end exclusive."""
+def _original_spans(text: str, spaces: np.ndarray, found: list[tuple]) -> list[dict]:
+    """Spans in the joined words, which have a space before each, as code points of the original text, end exclusive."""
     places = [m.span() for m in regex.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
-    spans = []
-    for start, end, label, errors in sorted(found):
-        first, last = joined.count(" ", 0, start) - 1, joined.count(" ", 0, end) - 1
-        spans.append({"label": label, "start": places[first][0], "end": places[last][1], "errors": errors})
-    return spans
+    words = np.searchsorted(spaces, [span[:2] for span in found]) - 1
+    return [{"label": label, "start": places[first][0], "end": places[last][1], "errors": errors}
+            for (_, _, label, errors), (first, last) in zip(found, words.tolist())]
 
 
 def license_notices(documents: DataFrame, text_column: str = "text", phrases=PHRASES, notices=NOTICES) -> DataFrame:
     """``documents`` with ``n_words``, exact ``phrases`` and ``notices`` that may hold a few errors.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case; what stands
-    between them does not matter. Null and empty texts have no words and no notices.
+    between them does not matter. Null and empty texts have no words and no notices. Repeated rows stay apart.
     """
     def start():
         search = NoticeSearch(phrases, notices)

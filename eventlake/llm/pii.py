@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -162,9 +163,11 @@ def training_stretches(texts: list[str]) -> list[tuple[str, set[tuple[str, int,
     """Stretches whose spans the plain patterns find for certain, alone and run together in pairs."""
     single = []
     for text in texts:
-        spans = pattern_spans(text)
+        spans = sorted(pattern_spans(text), key=lambda s: s[1])
+        starts = [a for _, a, _ in spans]
         for m in _STRETCH.finditer(text):
-            inside = {(k, a - m.start(), b - m.start()) for k, a, b in spans if m.start() <= a and b <= m.end()}
+            near = spans[bisect_left(starts, m.start()):bisect_left(starts, m.end())]
+            inside = {(k, a - m.start(), b - m.start()) for k, a, b in near if b <= m.end()}
             if len(m[0]) <= 4 * MOST_CHARACTERS and (inside or len(single) % 2):
                 single.append((m[0], inside))
     pairs = []
@@ -192,14 +195,15 @@ def train(documents: DataFrame, most_texts: int = 3000, text_column: str = "text
 def all_spans(text: str, weights: dict[str, float]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Pattern spans, and the spans that the CRF adds where no pattern span stands."""
     base = pattern_spans(text)
-    taken = sorted((a, b) for _, a, b in base)
+    pieces, at = [], 0
+    for a, b in sorted((a, b) for _, a, b in base):  # what a pattern has found is no longer open
+        if b > at:
+            pieces += [text[at:a], "\n" * (b - max(a, at))]
+            at = b
+    still_open = "".join([*pieces, text[at:]])
     added = []
     for m in _STRETCH.finditer(text):
-        covered = [(a, b) for a, b in taken if a < m.end() and b > m.start()] if taken else []
-        rest = m[0]
-        for a, b in covered:  # what a pattern has found is no longer open
-            a, b = max(a - m.start(), 0), min(b - m.start(), len(rest))
-            rest = rest[:a] + "\n" * (b - a) + rest[b:]
+        rest = still_open[m.start():m.end()]
         if sum(map(rest.count, "0123456789")) < 4 and "@" not in rest:
             continue
         tokens = [t.span() for t in _TOKEN.finditer(rest)]
@@ -215,7 +219,7 @@ def personal_data(documents: DataFrame, weights: dict[str, float], text_column:
     """``documents`` with ``pattern_spans`` and ``added_spans``: kind, start and end (code points, exclusive).
 
     The first are those of the plain patterns, ordered by kind and start; the second are what the CRF
-    finds beside them. Null and empty texts have neither.
+    finds beside them. Null and empty texts have neither. Repeated rows stay apart.
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
