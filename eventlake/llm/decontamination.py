@@ -94,6 +94,7 @@ def benchmark_passages(documents: DataFrame, items: DataFrame, text_column: str
     item (of all words, for a shorter item). ``items`` is the test set, which does not grow with the
     corpus: its texts are read by the driver and the automaton is broadcast to the tasks. Null and
     empty texts have no words and no passages. Items without an id share the empty id.
+    Repeated documents stay apart; repeated items count once.
     """
     spark = documents.sparkSession
     rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")), F.col(item_text)).distinct()

@@ -164,6 +164,7 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel | None, text_colu
     """``documents`` with ``toxicity``, the calibrated probability (0 to 1) that a text is toxic.
 
     Null and empty texts hold no evidence and get the lowest score; without a model every score is 0.
+    Repeated rows stay apart and get equal scores.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
