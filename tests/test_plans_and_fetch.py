@@ -1,5 +1,8 @@
 """Physical plan checks and the feed fetcher's retry rules."""
 
+import json
+import tracemalloc
+
 import pytest
 
 from conftest import tables_dir
@@ -66,3 +69,13 @@ def test_query_url():
     url = feed.query_url("https://feed.example.org/query", dt.date(2024, 1, 1), dt.date(2024, 1, 2), 0.0)
     assert url == ("https://feed.example.org/query?format=geojson&starttime=2024-01-01&endtime=2024-01-02"
                    "&minmagnitude=0.0")
+
+
+def test_a_large_answer_is_checked_without_being_kept():
+    body = json.dumps({"features": [{"id": i, "properties": {"mag": i / 7, "place": f"place {i}"}} for i in range(20_000)]})
+    tracemalloc.start()
+    try:
+        assert feed.fetch_one("http://feed/query", FakeFeed([(200, body)]), 1.0, retries=0, backoff=0.0)[1] == body
+        assert tracemalloc.get_traced_memory()[1] < len(body)
+    finally:
+        tracemalloc.stop()
