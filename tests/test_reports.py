@@ -51,6 +51,24 @@ def test_package_job_fetches_and_keeps_what_is_stored_when_it_fails(spark, folde
     assert gold() == stored[1:]
 
 
+def test_package_job_asks_for_the_days_of_the_last_request_only(spark, folder):
+    asked = []
+
+    def answered(windows):
+        asked.extend((r.request_id, r.run_date, r.window_start, r.window_end) for r in windows.collect())
+        body = F.concat(F.lit('{"features": [{"id": "'), F.col("window_start").cast("string"), F.lit('", "properties": {"mag": 1.5, "time": '),
+                        (F.unix_date("window_start").cast("long") * 86_400_000).cast("string"), F.lit("}}]}"))
+        return windows.withColumn("answers", F.array(F.struct(F.lit(200).alias("status"), body.alias("body"))))
+
+    made = requests(spark, (1, DAY, None), (2, DAY, None)).drop("answers").withColumn("lookback_days", F.lit(3))
+    result = run_package_feed(spark, made, folder, "recorded", answered=answered)
+    days = [DAY - dt.timedelta(n) for n in (3, 2, 1)]
+    assert sorted(asked) == [(2, DAY, day, day + dt.timedelta(1)) for day in days]
+    gold = sorted((r.run_date, r.event_date, r.quake_count, r.max_magnitude) for r in read_package_gold(spark, folder).collect())
+    assert gold == [(str(DAY), str(day), 1, 1.5) for day in days]
+    assert result.bronze_counts == {str(DAY): 3}
+
+
 def test_summaries_merge_and_a_reloaded_run_replaces_its_own(spark, folder):
     event = lambda day, country, mag: (dt.date(2024, 1 + day // 28, 1 + day % 28), country, mag)
     rows = [event(day, country, float(i % 1000)) for day in (0, 1, 30) for country in ("XA", None) for i in range(3000)]
