@@ -35,9 +35,9 @@ SAMPLE_STEP = 16
 SAMPLE_PLACES = 65_536
 #: Positions that one task searches a block for.
 TASK_POSITIONS = 8_192
-#: Places in a leaf, and pairs of a position and a leaf looked at together.
+#: Places in a leaf, and neighbouring positions looked at together.
 LEAF = 32
-LEAF_PAIRS = 1 << 16
+NEIGHBOURS = 64
 #: Squared distances this close may still tie. Equal 12-decimal haversine terms differ by up to 4e-12 here.
 TOLERANCE = {"great_circle": 8e-12, "planar": 1e-9}
 
@@ -84,17 +84,36 @@ def box_distances(p: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarra
     return total
 
 
+def near_each_other(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """An order of positions in which NEIGHBOURS of them in a row lie close together: strips from south to north, each from west to east."""
+    strips = max(1, round(math.sqrt(len(lat) / NEIGHBOURS)))
+    strip = np.empty(len(lat), np.int64)
+    strip[np.argsort(lat, kind="stable")] = np.arange(len(lat)) * strips // max(1, len(lat))
+    return np.lexsort((lon, strip))
+
+
+def boxes_between(some: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of the box around the points ``some`` to each box: of their nearest and of their farthest ends."""
+    first, last = some.min(axis=0), some.max(axis=0)
+    nearest = np.maximum(np.maximum(low - last, first - high), 0)
+    farthest = np.maximum(high - first, last - low)
+    return (nearest ** 2).sum(axis=1), (farthest ** 2).sum(axis=1)
+
+
 def nearest_points(p: np.ndarray, places: np.ndarray, slack: float) -> Iterator[tuple]:
     """For a few of the points ``p`` at a time: their start, the squared distance of each to the nearest of
-    ``places``, and the pairs (point, place) within ``slack`` of it. Places that follow each other should be close."""
+    ``places``, and the pairs (point, place) within ``slack`` of it. Points, and places, that follow each other should be close."""
     filled = np.pad(places, ((0, -len(places) % LEAF), (0, 0)), mode="edge").reshape(-1, LEAF, places.shape[1])
     low, high = filled.min(axis=1), filled.max(axis=1)
-    step = max(1, LEAF_PAIRS // len(filled))
-    for start in range(0, len(p), step):
-        some = p[start:start + step]
-        bounds = box_distances(some, low, high)
-        first = ((filled[bounds.argmin(axis=1)] - some[:, None]) ** 2).sum(axis=2).min(axis=1)
+    for start in range(0, len(p), NEIGHBOURS):
+        some = p[start:start + NEIGHBOURS]
+        nearest, farthest = boxes_between(some, low, high)
+        # Rounding must not lose a leaf, hence a little more than the least distance.
+        near = np.flatnonzero(nearest <= farthest.min() * (1 + 1e-9) + slack + 1e-15)
+        bounds = box_distances(some, low[near], high[near])
+        first = ((filled[near[bounds.argmin(axis=1)]] - some[:, None]) ** 2).sum(axis=2).min(axis=1)
         rows, leaves = np.nonzero(bounds <= first[:, None] + slack)
+        leaves = near[leaves]
         away = ((filled[leaves] - some[rows, None]) ** 2).sum(axis=2)
         best = first.copy()
         np.minimum.at(best, rows, away.min(axis=1))
@@ -110,6 +129,8 @@ def search_block(positions: pd.DataFrame, places: pd.DataFrame, metric: str) ->
     places = places.sort_values(["curve", "lat", "lon"])
     ids, lat, lon = (places[c].to_numpy() for c in ("place_id", "lat", "lon"))
     at_lat, at_lon = positions["latitude"].to_numpy(), positions["longitude"].to_numpy()
+    order = near_each_other(at_lat, at_lon)
+    at_lat, at_lon = at_lat[order], at_lon[order]
     found = []
     for start, _, rows, cols in nearest_points(points(at_lat, at_lon, metric), points(lat, lon, metric), TOLERANCE[metric]):
         rows = rows + start
@@ -167,14 +188,20 @@ def nearest_places(positions: DataFrame, places: DataFrame, metric: str = "great
             if not len(block_ids):
                 yield batch.assign(block=-1)
                 continue
+            batch = batch.iloc[near_each_other(batch["latitude"].to_numpy(), batch["longitude"].to_numpy())]
             p = points(batch["latitude"].to_numpy(), batch["longitude"].to_numpy(), metric)
             reach = np.full(len(p), np.inf)
             for start, best, _, _ in nearest_points(p, known, 0.0) if len(known) else ():
                 reach[start:start + len(best)] = best
-            for start in range(0, len(p), 1024):
-                near = box_distances(p[start:start + 1024], low, high) <= reach[start:start + 1024, None] + TOLERANCE[metric]
-                at, block = np.nonzero(near)
-                yield batch.iloc[at + start].assign(block=block_ids[block])
+            rows, blocks = [], []
+            for start in range(0, len(p), NEIGHBOURS):
+                some, limit = p[start:start + NEIGHBOURS], reach[start:start + NEIGHBOURS] + TOLERANCE[metric]
+                near = np.flatnonzero(boxes_between(some, low, high)[0] <= limit.max())
+                at, block = np.nonzero(box_distances(some, low[near], high[near]) <= limit[:, None])
+                rows.append(at + start)
+                blocks.append(block_ids[near[block]])
+            if rows:
+                yield batch.iloc[np.concatenate(rows)].assign(block=np.concatenate(blocks))
 
     valid = positions.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).where(valid_position("latitude", "longitude"))
     asked = valid.distinct().mapInPandas(choose_blocks, "latitude double, longitude double, block int").checkpoint()

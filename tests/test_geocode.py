@@ -94,3 +94,16 @@ def test_country_code_keeps_every_row(spark, places):
     got = {r.id: r.country_code for r in geocode.with_country_code(rows, places).collect()}
     assert got == {1: "FR", 2: "FR", 3: None, 4: None, 5: None}
     assert {r.country_code for r in geocode.with_country_code(rows, places.limit(0)).collect()} == {None}
+
+
+def test_a_search_looks_only_at_places_nearby(monkeypatch):
+    rng = np.random.default_rng(5)
+    scattered = lambda n: (np.degrees(np.arcsin(rng.uniform(-1, 1, n))), rng.uniform(-180, 180, n))
+    (lat, lon), (at_lat, at_lon) = scattered(20_000), scattered(3_000)
+    places = pd.DataFrame({"place_id": range(len(lat)), "lat": lat, "lon": lon, "cc": "XA", "curve": (lat // 5 + 90) * 1000 + lon // 5})
+    compared, distances = [], geocode.box_distances
+    monkeypatch.setattr(geocode, "box_distances", lambda p, low, high: compared.append(len(p) * len(low)) or distances(p, low, high))
+    found = geocode.search_block(pd.DataFrame({"latitude": at_lat, "longitude": at_lon}), places, "great_circle")
+    nearest = {at: int(geocode.haversine_term(*at, lat, lon).argmin()) for at in zip(at_lat, at_lon)}
+    assert {(r.latitude, r.longitude): r.place_id for r in found.itertuples()} == nearest
+    assert sum(compared) < len(at_lat) * len(lat) / geocode.LEAF / 3
