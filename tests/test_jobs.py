@@ -11,6 +11,7 @@ from eventlake.functions.times import epoch_ms_to_seconds, epoch_ms_to_timestamp
 from eventlake.plans import append, event_table, feed_run, lake
 from eventlake.plans.layers import lake_validated
 from eventlake.sources.features import features_from_lines
+from eventlake.sources.files import read_text_lines
 from eventlake.streaming.jobs import StreamPaths, archive_latest_payloads, read_archive_sink
 
 DAY = 86_400_000
@@ -175,3 +176,14 @@ def test_streamed_archive_keeps_the_latest_response_over_batches(spark, folder):
         archive_latest_payloads(spark, paths, made.schema, max_files=1)
     got = {str(r.run_date): json.loads(r.payload)["n"] for r in read_archive_sink(spark, paths.sink).collect()}
     assert got == {"2024-01-01": 1, "2024-01-02": 6, "2024-01-03": 5}
+
+
+def test_daily_job_keeps_bronze_lines_compressed(spark, folder):
+    rows = [("2024-01-01", line(f"e{i}", T0 + i)) for i in range(2_000)]
+    features = features_from_lines(lines(spark, rows), "line", keep=["run_date"])
+    places = spark.createDataFrame([(1, "Somewhere", "XA", 10.0, 20.0)], "place_id long, name string, cc string, lat double, lon double")
+    lake.run_lake_daily(spark, features, places, folder)
+    stored = [r.line for r in read_text_lines(spark, f"{folder}/bronze").collect()]
+    assert sorted(json.loads(text)["id"] for text in stored) == sorted(f"e{i}" for i in range(2_000))
+    files = [os.path.join(at, name) for at, _, names in os.walk(f"{folder}/bronze") for name in names if name.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < sum(map(len, stored)) / 4
