@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.bpe import BytePairCodec, read_model
-from eventlake.llm.texts import add_columns
+from eventlake.llm.texts import TEXTS_AT_A_TIME, add_columns
 from eventlake.session import fresh_folder
 
 #: Id pairs whose counts are sent to every worker: 24 bytes each.
@@ -143,6 +143,13 @@ def align_texts(texts: DataFrame, byte_level: str, piece_model: str, text_column
     return add_columns(texts, text_column, added, start)
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, fewer at a time: each holds all links of a text, and what is computed from them takes several times their space."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+            yield batch.slice(first, TEXTS_AT_A_TIME)
+
+
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of ``copies`` for each pair in ``links``, a few million links at a time."""
     pairs, weights, held = [], [], 0
@@ -153,7 +160,7 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(total, place, np.concatenate(weights))
         return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(total)], names=["pair", "links"])
 
-    for batch in batches:
+    for batch in _few_texts(batches):
         links = batch.column(0)
         pairs.append(links.flatten().to_numpy())
         weights.append(np.repeat(batch.column(1).to_numpy(), links.value_lengths().to_numpy()))
@@ -208,7 +215,7 @@ def align_tokenizers(documents: DataFrame, byte_level: str, piece_model: str, id
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over each text's links with frequent pairs, and the pairs of its other links."""
         pair_of, count_of, ids, most = known.value
-        for batch in batches:
+        for batch in _few_texts(batches):
             links = batch.column(1)
             pair, ends = links.flatten().to_numpy(), np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
             place = np.minimum(np.searchsorted(pair_of, pair), max(0, len(pair_of) - 1))

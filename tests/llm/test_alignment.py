@@ -4,11 +4,13 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from eventlake.llm.alignment import align_tokenizers
+from eventlake.llm.alignment import COUNTED_AT_A_TIME, _totals, align_tokenizers
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_LEVEL, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -64,3 +66,12 @@ def test_no_documents_and_repeated_ids(spark):
     got = align_tokenizers(frame, BYTE_LEVEL, PIECES).collect()
     assert sorted((r.doc_id or 0, r.n_links > 0) for r in got) == [(0, True), (1, True), (1, True)]
     assert align_tokenizers(frame.where("false"), BYTE_LEVEL, PIECES).count() == 0
+
+
+def test_links_are_counted_a_bounded_number_at_a_time():
+    texts, each = 4_000, 1_000
+    links = pa.ListArray.from_arrays(pa.array(range(0, (texts + 1) * each, each), pa.int32()), pa.array(np.tile(np.arange(each), texts)))
+    batch = pa.RecordBatch.from_arrays([links, pa.array([2] * texts)], names=["links", "copies"])
+    totals = list(_totals(iter([batch])))
+    assert len(totals) == texts * each // COUNTED_AT_A_TIME
+    assert sum(t.column(1).to_numpy() for t in totals).tolist() == [2 * texts] * each
