@@ -17,6 +17,8 @@ from eventlake.tables import read_table
 
 #: Size of a sketch. Ranks are off by about 0.3 % of all values, merged sketches included; fewer values than this are kept whole.
 SKETCH_SIZE = 1_024
+#: Size of a merged sketch, the largest there is: merging a period's summaries drops no more values, so the same ones give the same answer.
+MERGED_SIZE = 65_535
 SHARES = {"p50_mag": 0.5, "p95_mag": 0.95, "p99_mag": 0.99}
 SUMMARY = T.StructType([T.StructField("country_code", T.StringType()), T.StructField("mag_count", T.LongType()),
                         T.StructField("sketch", T.BinaryType()), T.StructField("run_date", T.DateType())])
@@ -40,7 +42,7 @@ def read_summaries(spark: SparkSession, root: str, runs: list[str] | None = None
 def percentiles(summaries: DataFrame, **by: Column) -> DataFrame:
     """``mag_count`` and the percentiles of each period and country; ``by`` names the period, an expression on ``run_date``."""
     merged = summaries.groupBy(*[period.alias(name) for name, period in by.items()], "country_code").agg(
-        F.sum("mag_count").alias("mag_count"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+        F.sum("mag_count").alias("mag_count"), F.kll_merge_agg_double("sketch", F.lit(MERGED_SIZE)).alias("sketch"))
     return merged.select(*by, "country_code", "mag_count",
                          *[F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in SHARES.items()])
 
