@@ -151,14 +151,18 @@ def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of ``copies`` for each pair in ``links``, a few million links at a time."""
+    """Sums of ``copies`` for each pair in ``links``, a few million links at a time; a pair may have several."""
     pairs, weights, held = [], [], 0
 
     def flush() -> pa.RecordBatch:
-        distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, place, np.concatenate(weights))
-        return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(total)], names=["pair", "links"])
+        every, weight = np.concatenate(pairs), np.concatenate(weights)
+        once = weight == 1  # most texts have no copies, and counting takes far less time than adding up
+        single, count = np.unique(every[once], return_counts=True)
+        several, place = np.unique(every[~once], return_inverse=True)
+        total = np.zeros(len(several), np.int64)
+        np.add.at(total, place, weight[~once])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([single, several])), pa.array(np.concatenate([count, total]))],
+                                          names=["pair", "links"])
 
     for batch in _few_texts(batches):
         links = batch.column(0)

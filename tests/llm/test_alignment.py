@@ -75,3 +75,12 @@ def test_links_are_counted_a_bounded_number_at_a_time():
     totals = list(_totals(iter([batch])))
     assert len(totals) == texts * each // COUNTED_AT_A_TIME
     assert sum(t.column(1).to_numpy() for t in totals).tolist() == [2 * texts] * each
+
+
+def test_links_of_copies_count_for_each_copy():
+    links = pa.array([[7, 7, 9], [7, 8], [9], []], pa.list_(pa.int64()))
+    counts = Counter()
+    for batch in _totals(iter([pa.RecordBatch.from_arrays([links, pa.array([1, 3, 1, 5])], names=["links", "copies"])])):
+        for pair, number in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts[pair] += number
+    assert counts == {7: 5, 8: 3, 9: 2}
