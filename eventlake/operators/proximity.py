@@ -49,6 +49,12 @@ class SphereGrid:
         cells = self._cells_in(band)
         return F.struct(band.alias("band"), F.pmod(F.floor((lon + 180) / 360 * cells).cast("int"), cells).alias("cell"))
 
+    def block(self, band: Column, cell: Column, size: int) -> Column:
+        """The block that a cell belongs to, about ``size`` cells in height and width, as ``band`` and ``cell`` of its own."""
+        row = F.floor(band / size).cast("int")
+        blocks = F.greatest(F.lit(1), F.floor(self._cells_in(row * size) / size).cast("int"))
+        return F.struct(row.alias("band"), F.floor(cell * blocks / self._cells_in(band)).cast("int").alias("cell"))
+
     def cells_around(self, lat: Column, lon: Column, radius_km: float | Column) -> Column:
         """All cells that the circle of ``radius_km`` around a position touches."""
         distance = F.lit(float(radius_km)) if isinstance(radius_km, (int, float)) else radius_km

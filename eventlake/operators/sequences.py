@@ -21,6 +21,8 @@ from eventlake.session import ensure_checkpoint_dir
 AXES = ["x", "y", "z"]
 #: A cell has this many parts in each direction, and in time.
 PARTS = 4
+#: A block of cells has this many in each direction, and in time.
+BLOCK = 8
 CELL, PART = ["band", "cell", "slot"], ["part_lat", "part_lon", "part_time"]
 
 
@@ -56,17 +58,27 @@ def event_sequences(events: DataFrame, radius_km: float = 30.0, seconds: int = 4
     parts = points.groupBy(*CELL, *PART).agg(F.min("event_id").alias("least"), F.count("*").alias("events"), F.max("mag").alias("mag"),
                                              F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"), *extent)
     parts = parts.checkpoint()
-    cells = parts.groupBy(*CELL).agg(F.min("least").alias("node"), F.sum("events").alias("events"), F.max("mag").alias("mag")).checkpoint()
+    cells = parts.groupBy(*CELL).agg(
+        F.min("least").alias("node"), F.sum("events").alias("events"), F.max("mag").alias("mag"),
+        *[f(f"{n}_{a}").alias(f"{n}_{a}") for a in [*AXES, "time"] for n, f in (("low", F.min), ("high", F.max))]).checkpoint()
     parts = parts.join(cells.select(*CELL, "node"), CELL).drop("least", "events", "mag")
 
     # A part reaches as far as the radius from any of its events, plus the distance of its own events.
     around = grid.cells_around(F.col("latitude"), F.col("longitude"), radius_km * (1 + 1 / PARTS * 1.5))
-    searching = parts.withColumn("near", F.explode(around)).withColumn("near_slot", F.explode(F.array(F.col("slot"), F.col("slot") - 1)))
-    same_place = [F.col("a.near.band") == F.col("b.band"), F.col("a.near.cell") == F.col("b.cell"), F.col("a.near_slot") == F.col("b.slot")]
+    # A part is sent to the few blocks of cells that it reaches, and from there only to cells that hold events close enough.
+    places = F.array_distinct(F.transform(around, lambda c: grid.block(c["band"], c["cell"], BLOCK)))
+    times = F.array_distinct(F.array(*[F.floor((F.col("slot") - back) / BLOCK) for back in (0, 1)]))
+    sent = parts.withColumn("place", F.explode(places)).withColumn("period", F.explode(times))
+    held = cells.withColumn("place", grid.block(F.col("band"), F.col("cell"), BLOCK)).withColumn("period", F.floor(F.col("slot") / BLOCK))
+    same_block = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("place", "period")]
+    # Of two parts, the later one searches, or that of the smaller node.
+    once = (F.col("a.slot") > F.col("b.slot")) | (F.col("a.slot") == F.col("b.slot")) & (F.col("a.node") < F.col("b.node"))
     possible = (_apart(False) <= limit) & (_gap("low_time", "high_time", False) <= seconds)
     sure = (_apart(True) <= limit) & (_gap("low_time", "high_time", True) <= seconds)
     side = lambda s: F.struct(*[F.col(f"{s}.{c}") for c in [*CELL, *PART]]).alias(f"{s}_part")
-    pairs = (searching.alias("a").join(parts.alias("b"), same_place).where((F.col("a.node") != F.col("b.node")) & possible)
+    near = sent.alias("a").join(held.alias("b"), same_block).where(once & possible).select(
+        *[F.col(f"a.{c}") for c in parts.columns], *[F.col(f"b.{c}").alias(f"near_{c}") for c in CELL])
+    pairs = (near.alias("a").join(parts.alias("b"), [F.col(f"a.near_{c}") == F.col(f"b.{c}") for c in CELL]).where(possible)
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), sure.alias("sure"),
                      F.when(~sure, side("a")).alias("a_part"), F.when(~sure, side("b")).alias("b_part")).distinct().checkpoint())
 

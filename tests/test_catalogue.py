@@ -6,12 +6,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.operators.completeness import completeness, magnitude_counts
 from eventlake.operators.components import connected_components
 from eventlake.operators.declustering import declustered
 from eventlake.operators.exposure import with_exposure
 from eventlake.operators.history import catalogue_as_of, event_history
+from eventlake.operators.proximity import SphereGrid
 from eventlake.operators.sequences import event_sequences
 from eventlake.operators import exposure
 from eventlake.plans.layers import lake_latest_overall, lake_validated
@@ -58,6 +60,15 @@ def test_sequences_equal_all_pairs(spark, scattered):
     assert len({v[0] for v in got.values()}) > 20
 
 
+def test_a_circle_reaches_few_blocks_of_its_many_cells(spark):
+    grid = SphereGrid(21.2)
+    places = [(float(lat), float(lon)) for lat in range(-75, 76, 5) for lon in (*range(-180, 181, 9), 179.99)]
+    cells = F.transform(grid.cells_around(F.col("lat"), F.col("lon"), 41.25), lambda c: grid.block(c["band"], c["cell"], 8))
+    reached = spark.createDataFrame(places, "lat double, lon double").select(F.size(cells), F.size(F.array_distinct(cells))).collect()
+    assert max(blocks for _, blocks in reached) <= 6
+    assert sum(many for many, _ in reached) > 8 * sum(blocks for _, blocks in reached)
+
+
 @pytest.mark.parametrize("task_positions", [7, 4096])
 def test_exposure_equals_all_pairs(spark, scattered, monkeypatch, task_positions):
     monkeypatch.setattr(exposure, "TASK_POSITIONS", task_positions)
