@@ -7,6 +7,7 @@ import json
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -39,8 +40,8 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-def split_words(texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """All texts' words in order, and the number of words before each text (and after the last).
+def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """All texts' words in order, as UTF-8, and the number of words before each text (and after the last).
 
     A word is a run of letters, of numbers or of other characters, with one plain space before it if
     there is one; English contractions after an apostrophe stand alone; white space before a word's
@@ -49,7 +50,7 @@ def split_words(texts: list[str]) -> tuple[list[str], np.ndarray]:
     lengths = np.array([len(t) for t in texts], np.int64)
     joined = "".join(texts)
     if not joined:
-        return [], np.zeros(len(texts) + 1, np.int64)
+        return pa.array([], pa.binary()), np.zeros(len(texts) + 1, np.int64)
     chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = character_classes()[chars]
     ends = np.cumsum(lengths)
@@ -72,8 +73,12 @@ def split_words(texts: list[str]) -> tuple[list[str], np.ndarray]:
             starts[q + 1] = False
             starts[q + 1 + size] = True
     cuts = np.flatnonzero(starts)
-    at = cuts.tolist()
-    words = [joined[a:b] for a, b in zip(at, at[1:])]
+    content, at = joined.encode("utf-8"), cuts
+    if len(content) > len(chars):  # some characters take more than one byte
+        widths = 1 + (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+        at = np.concatenate([[0], np.cumsum(widths)])[cuts]
+    kind, at = (pa.binary(), at.astype(np.int32)) if len(content) < 1 << 31 else (pa.large_binary(), at.astype(np.int64))
+    words = pa.Array.from_buffers(kind, len(cuts) - 1, [None, pa.py_buffer(at), pa.py_buffer(content)])
     return words, np.searchsorted(cuts, np.concatenate([[0], ends]))
 
 
@@ -100,7 +105,7 @@ class BytePairCodec:
         self.added = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.pieces |= {i: content.encode("utf-8") for content, i in self.added.items()}
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols, by binary search over the sorted pair keys."""
@@ -108,11 +113,10 @@ class BytePairCodec:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.ranks[at], NEVER)
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """The ids of each (non-empty) word. All words are merged together, one rank each a round."""
-        encoded = [w.encode("utf-8") for w in words]
-        lengths = np.array([len(w) for w in encoded])
-        symbols = self.first_ids[np.frombuffer(b"".join(encoded), np.uint8)]
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each (non-empty) word in UTF-8. All words are merged together, one rank each a round."""
+        lengths = np.array([len(w) for w in words])
+        symbols = self.first_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
         ranks = np.full(len(symbols), NEVER, np.int32)  # of the pair that starts at each symbol
         inner = np.flatnonzero(owner[:-1] == owner[1:])
@@ -155,14 +159,19 @@ class BytePairCodec:
         words, before = split_words(texts)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        ids = list(map(self.known.get, words))
-        if missing := [k for k, known in enumerate(ids) if known is None]:
-            new = list({words[k] for k in missing})
-            self.known.update(zip(new, self.merge(new)))
-            for k in missing:
-                ids[k] = self.known[words[k]]
-        before = before.tolist()
-        return [b"".join(ids[a:b]) for a, b in zip(before, before[1:])]
+        distinct = words.dictionary_encode()  # so each word is looked up once, however often it occurs
+        different, which = distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), distinct.indices.to_numpy()
+        found = list(map(self.known.get, different))
+        if missing := [k for k, ids in enumerate(found) if ids is None]:
+            new = [different[k] for k in missing]
+            for k, word, ids in zip(missing, new, self.merge(new)):
+                found[k] = self.known[word] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first = np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])  # tokens before each word, and all
+        at = np.repeat(first[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
+        ids, cuts = np.frombuffer(b"".join(found), "<u4")[at].tobytes(), (4 * ends[before]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
