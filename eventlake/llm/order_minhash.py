@@ -39,16 +39,18 @@ def with_order_minhash(frame: DataFrame, text_column: str, name: str) -> DataFra
     col = lambda c: F.col(f"`{c}`")
     hash_of = lambda packed: F.shiftright(packed, PLACE_BITS)
     pack = lambda hashed, place: F.shiftleft(hashed, PLACE_BITS).bitwiseOR(place)
-    # Whether the number x of a sorted array exceeds the one ``back`` places before i in the bits from ``bit`` up.
-    exceeds = lambda array, x, i, bit, back=1: x > F.get(array, i - back).bitwiseOR(F.lit((1 << bit) - 1))
+    # Whether the number x exceeds the i-th of an array, or the one before it, in the bits from ``bit`` up.
+    above = lambda array, x, i, bit: x > F.get(array, i).bitwiseOR(F.lit((1 << bit) - 1))
+    exceeds = lambda array, x, i, bit: above(array, x, i - 1, bit)
 
     # Four bytes a character, so that each k-mer is cut out by its place.
     frame = frame.withColumn(points, F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-32"))
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length(col(points)) - 4 * CHARACTERS, F.lit(0)) + 1, F.lit(4))
     frame = frame.withColumn(sorted_, F.sort_array(computed_once(col(points), lambda p: F.transform(
         starts, lambda start, i: pack(F.xxhash64(F.substr(p, start, F.lit(4 * CHARACTERS))), i)))))
-    same = lambda array, x, i: x <= F.get(array, i - 1).bitwiseOR(F.lit(_PLACE))
-    frame = frame.withColumn(repeated, computed_once(col(sorted_), lambda a: F.filter(a, lambda x, i: same(a, x, i))))
+    # With one more number in front, the number before each stands at its own index.
+    frame = frame.withColumn(repeated, computed_once(F.concat(F.array(F.lit(-(1 << 63))), col(sorted_)), lambda before: F.filter(
+        col(sorted_), lambda x, i: x <= F.get(before, i).bitwiseOR(F.lit(_PLACE)))))
 
     # First occurrences keep their hash; later ones get one from it and their number.
     firsts = computed_once(col(repeated), lambda r: F.filter(
@@ -56,13 +58,15 @@ def with_order_minhash(frame: DataFrame, text_column: str, name: str) -> DataFra
     bounds = F.concat(F.array(F.lit(0)), firsts, F.array(F.size(col(repeated))))
     numbers = computed_once(bounds, lambda f: F.flatten(F.transform(
         F.slice(f, 2, F.size(f) - 1), lambda after, k: F.sequence(F.lit(1), F.greatest(after - F.get(f, k), F.lit(1))))))
+    # Never null: numbers that may be null are sorted as objects, which takes far longer.
     later = F.zip_with(col(repeated), F.slice(numbers, 1, F.greatest(F.size(col(repeated)), F.lit(0))),
-                       lambda x, n: pack(F.xxhash64(hash_of(x), n), _low(x, _PLACE)))
+                       lambda x, n: F.coalesce(pack(F.xxhash64(hash_of(x), n), _low(x, _PLACE)), F.lit(0)))
     frame = frame.withColumn(chosen, F.sort_array(F.concat(F.array_except(col(sorted_), col(repeated)), later)))
 
-    # The first numbers of the array have none so far before them to exceed.
+    # The first numbers of the array have none so far before them to exceed; each of the rest is compared with the one TUPLE before it.
+    rest = F.slice(col(chosen), TUPLE + 1, F.greatest(F.size(col(chosen)) - TUPLE, F.lit(0)))
     smallest = F.concat(F.slice(col(chosen), 1, TUPLE),
-                        computed_once(col(chosen), lambda a: F.filter(a, lambda x, i: exceeds(a, x, i, _TOP, TUPLE))))
+                        computed_once(col(chosen), lambda a: F.filter(rest, lambda x, i: above(a, x, i, _TOP))))
     slot = lambda packed: F.shiftrightunsigned(packed, _TOP)
     in_order = F.sort_array(F.transform(smallest, lambda x: F.shiftleft(slot(x), _TOP)
                                         .bitwiseOR(F.shiftleft(_low(x, _PLACE), HASH_BITS))
